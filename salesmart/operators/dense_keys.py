@@ -1,0 +1,70 @@
+"""Dense surrogate keys 1..N in a given order, computed in parallel.
+
+A global ``row_number()`` moves every row into one task, and
+``monotonically_increasing_id`` leaves gaps. Instead the rows are cut into
+buckets that are contiguous in the key order (quantile boundaries of the
+leading order column), each bucket is numbered by its own window task, and the
+number of rows in all earlier buckets is added. The table of bucket offsets has
+one row per bucket, so it is broadcast with a proven size bound.
+
+Keys depend only on the data and the order columns, never on partitioning, so
+a retried task or a rerun gives the same keys.
+"""
+
+from __future__ import annotations
+
+import math
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Rows numbered by one window task; beyond this the rows are split into buckets.
+ROWS_PER_BUCKET = 2_000_000
+# Upper bound on buckets, which bounds the broadcast offset table.
+MAX_BUCKETS = 4096
+
+_BUCKET = "_dense_bucket"
+_OFFSET = "_dense_offset"
+
+
+def with_dense_key(
+    df: DataFrame,
+    order_cols: list[str],
+    key_name: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+) -> DataFrame:
+    """Add ``key_name`` numbering the rows 1..N by ``order_cols`` ascending.
+
+    ``order_cols`` must identify a row and hold no NULL; the first of them
+    must be numeric. Runs one small job to size the buckets (a count, and
+    quantiles when the input exceeds ``rows_per_bucket``).
+    """
+    lead = order_cols[0]
+    rows = df.count()
+    buckets = min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)) if rows else 1
+    if buckets <= 1:
+        bucketed = df.withColumn(_BUCKET, F.lit(0))
+    else:
+        from pyspark.ml.feature import Bucketizer
+
+        probs = [i / buckets for i in range(1, buckets)]
+        bounds = df.approxQuantile(lead, probs, 1.0 / (10 * buckets))
+        splits = sorted({float(b) for b in bounds if b is not None})
+        bucketizer = Bucketizer(
+            splits=[-math.inf, *splits, math.inf],
+            inputCol=lead,
+            outputCol=_BUCKET,
+            handleInvalid="keep",
+        )
+        bucketed = bucketizer.transform(df)
+        bucketed = bucketed.withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+
+    counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_BUCKET, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias(_OFFSET))
+    within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc() for c in order_cols])
+    return (
+        bucketed.join(F.broadcast(offsets), _BUCKET)
+        .withColumn(key_name, (F.col(_OFFSET) + F.row_number().over(within)).cast("long"))
+        .drop(_BUCKET, _OFFSET)
+    )
