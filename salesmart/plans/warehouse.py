@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
 from salesmart.functions.text import full_name
-from salesmart.operators.dense_keys import with_dense_key
+from salesmart.operators.global_order import with_dense_key
 from salesmart.plans.enrich import customer_spend, fact_lines, matched_lines
 from salesmart.plans.shared_sql import FACT_LINES, MATCHED_LINES, SPEND
 from salesmart.sources.schemas import DIM_CUSTOMER, DIM_DATE, DIM_PRODUCT, FACT_SALES, conform
