@@ -466,3 +466,28 @@ g AS (SELECT email_key, count(*) AS group_size FROM k GROUP BY 1 HAVING count(*)
 SELECT k.email_key, k.customer_id, g.group_size FROM k JOIN g ON g.email_key = k.email_key
 """
 
+
+
+def build_customer_identity_components(t: ShopTables) -> DataFrame:
+    """Accounts linked by a shared email key, or by shared first name, last name and city keys."""
+    from salesmart.operators.components import connected_components
+
+    c = t.customers
+    email = c.where(F.col("email").isNotNull()).select(
+        F.col("customer_id").alias("id"), F.concat(F.lit("email:"), text_key("email")).alias("key")
+    )
+    parts = [text_key("first_name"), text_key("last_name"), text_key("city")]
+    named = c.where(F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("city").isNotNull())
+    name = named.select(
+        F.col("customer_id").alias("id"), F.concat_ws("\u0001", F.lit("name"), *parts).alias("key")
+    )
+    comps = connected_components(c.select(F.col("customer_id").alias("id")), email.unionByName(name))
+    sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
+    return comps.join(sizes, "component").select(
+        F.col("id").alias("customer_id"), F.col("component").alias("identity_id"), "component_size"
+    )
+
+
+def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accounts grouped into one identity per person, linked transitively by email or name and city."""
+    return build_customer_identity_components(read_shop(spark, source_dir))
