@@ -27,12 +27,15 @@ MAX_BUCKETS = 4096
 _BUCKET = "_order_bucket"
 
 
-def _bucketed(df: DataFrame, lead: str, rows_per_bucket: int) -> DataFrame:
-    """Add a bucket index, non-decreasing in ``lead``. Runs one count (and quantiles when large)."""
+def _bucketed(df: DataFrame, lead: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
+    """Add a bucket index, non-decreasing in ``lead``, and say how many buckets there are.
+
+    Runs one count, and a quantile pass when the rows need several buckets.
+    """
     rows = df.count()
     buckets = min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)) if rows else 1
     if buckets <= 1:
-        return df.withColumn(_BUCKET, F.lit(0))
+        return df.withColumn(_BUCKET, F.lit(0)), 1
     from pyspark.ml.feature import Bucketizer
 
     probs = [i / buckets for i in range(1, buckets)]
@@ -42,7 +45,7 @@ def _bucketed(df: DataFrame, lead: str, rows_per_bucket: int) -> DataFrame:
     bucketizer = Bucketizer(
         splits=[-math.inf, *splits, math.inf], inputCol=lead, outputCol=_BUCKET, handleInvalid="keep"
     )
-    return bucketizer.transform(df).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))
+    return bucketizer.transform(df).withColumn(_BUCKET, F.col(_BUCKET).cast("int")), buckets
 
 
 def in_global_order(
@@ -72,20 +75,26 @@ def in_global_order(
             df = df.withColumn(name, c)
             named.append(name)
     lead = named[0]
-    bucketed = _bucketed(df, lead, rows_per_bucket)
-
-    totals = [F.count(F.lit(1)).alias("_n")]
-    if sum_before:
-        totals.append(F.coalesce(F.sum(sum_before[0]), F.lit(0)).alias("_s"))
-    per_bucket = bucketed.groupBy(_BUCKET).agg(*totals)
-    earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before")]
-    if sum_before:
-        offsets.append(F.sum("_s").over(earlier).alias("_s_before"))
-    offset_table = per_bucket.select(_BUCKET, *offsets)
-
+    bucketed, buckets = _bucketed(df, lead, rows_per_bucket)
     within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc() for c in named])
-    out = bucketed.join(F.broadcast(offset_table), _BUCKET)
+    value_type = bucketed.schema[sum_before[0]].dataType if sum_before else None
+
+    if buckets == 1:
+        # One bucket: every row is numbered by one window task, nothing to add.
+        out = bucketed.withColumns({"_n_before": F.lit(0), "_s_before": F.lit(None).cast(value_type or "long")})
+    else:
+        # Bucket totals and the windows read the same exchange, which Spark
+        # reuses, so the input is computed once for both.
+        shuffled = bucketed.repartition(_BUCKET)
+        totals = [F.count(F.lit(1)).alias("_n")]
+        if sum_before:
+            totals.append(F.coalesce(F.sum(sum_before[0]), F.lit(0)).alias("_s"))
+        per_bucket = shuffled.groupBy(_BUCKET).agg(*totals)
+        earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+        offsets = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before")]
+        offsets.append((F.sum("_s").over(earlier) if sum_before else F.lit(None).cast("long")).alias("_s_before"))
+        out = shuffled.join(F.broadcast(per_bucket.select(_BUCKET, *offsets)), _BUCKET)
+
     if row_number:
         out = out.withColumn(row_number, (F.col("_n_before") + F.row_number().over(within)).cast("long"))
     if rank:
@@ -93,9 +102,9 @@ def in_global_order(
     if sum_before:
         value, name = sum_before
         prior = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1))
-        zero = F.lit(0).cast(bucketed.schema[value].dataType)
+        zero = F.lit(0).cast(value_type)
         bucket_prior = F.coalesce(F.col("_s_before"), zero)
-        out = out.withColumn(name, (bucket_prior + F.coalesce(prior, zero)).cast(bucketed.schema[value].dataType))
+        out = out.withColumn(name, (bucket_prior + F.coalesce(prior, zero)).cast(value_type))
     drop = [_BUCKET, "_n_before", "_s_before"] + [n for n in named if n.startswith("_order_")]
     return out.drop(*[c for c in drop if c in out.columns])
 
