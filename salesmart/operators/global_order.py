@@ -27,19 +27,24 @@ MAX_BUCKETS = 4096
 _BUCKET = "_order_bucket"
 
 
-def _bucketed(df: DataFrame, lead: str, rows_per_bucket: int) -> tuple[DataFrame, int]:
+def _bucketed(
+    df: DataFrame, lead: str, rows_per_bucket: int, stats_from: DataFrame | None = None
+) -> tuple[DataFrame, int]:
     """Add a bucket index, non-decreasing in ``lead``, and say how many buckets there are.
 
-    Runs one count, and a quantile pass when the rows need several buckets.
+    Runs one count, and a quantile pass when the rows need several buckets,
+    over ``stats_from`` when given (a cheaper plan with the same rows and the
+    same ``lead`` values), else over ``df``.
     """
-    rows = df.count()
+    stats = stats_from if stats_from is not None else df
+    rows = stats.count()
     buckets = min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)) if rows else 1
     if buckets <= 1:
         return df.withColumn(_BUCKET, F.lit(0)), 1
     from pyspark.ml.feature import Bucketizer
 
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.approxQuantile(lead, probs, 1.0 / (10 * buckets))
+    bounds = stats.approxQuantile(lead, probs, 1.0 / (10 * buckets))
     splits = sorted({float(b) for b in bounds if b is not None})
     # The cast to double is monotone, so buckets stay contiguous in the order.
     bucketizer = Bucketizer(
@@ -55,6 +60,7 @@ def in_global_order(
     rank: str | None = None,
     sum_before: tuple[str, str] | None = None,
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    stats_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add global order statistics over ``order_cols`` (ascending).
 
@@ -64,7 +70,9 @@ def in_global_order(
       one in row order (0 for the first row).
 
     The first order column must be numeric and non-NULL. For a descending
-    order, pass a negated column.
+    order, pass a negated column. ``stats_from`` may hold the same rows with
+    the same first order column, computed more cheaply than ``df``; bucket
+    sizes are then taken from it.
     """
     named = []
     for i, c in enumerate(order_cols):
@@ -75,7 +83,7 @@ def in_global_order(
             df = df.withColumn(name, c)
             named.append(name)
     lead = named[0]
-    bucketed, buckets = _bucketed(df, lead, rows_per_bucket)
+    bucketed, buckets = _bucketed(df, lead, rows_per_bucket, stats_from)
     within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc() for c in named])
     value_type = bucketed.schema[sum_before[0]].dataType if sum_before else None
 
@@ -109,6 +117,12 @@ def in_global_order(
     return out.drop(*[c for c in drop if c in out.columns])
 
 
-def with_dense_key(df: DataFrame, order_cols: list[str], key_name: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def with_dense_key(
+    df: DataFrame,
+    order_cols: list[str],
+    key_name: str,
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    stats_from: DataFrame | None = None,
+) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..N by ``order_cols`` ascending."""
-    return in_global_order(df, order_cols, row_number=key_name, rows_per_bucket=rows_per_bucket)
+    return in_global_order(df, order_cols, row_number=key_name, rows_per_bucket=rows_per_bucket, stats_from=stats_from)

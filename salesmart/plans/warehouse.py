@@ -41,7 +41,8 @@ def build_dim_customer(t: ShopTables, **thresholds) -> DataFrame:
         "customer_id", full_name().alias("customer_name"), "city"
     )
     dim = spend.join(attrs, "customer_id", "left")
-    return conform(with_dense_key(dim, ["customer_id"], "customer_key"), DIM_CUSTOMER)
+    keyed = with_dense_key(dim, ["customer_id"], "customer_key", stats_from=spend.select("customer_id"))
+    return conform(keyed, DIM_CUSTOMER)
 
 
 def build_dim_product(t: ShopTables) -> DataFrame:
@@ -99,7 +100,11 @@ def build_star(t: ShopTables, dim_customer: DataFrame | None = None, dim_product
         "product_id", F.col("product_id").alias("dim_product_id"), "product_key",
         "product_name", "category", "price",
     )
-    star = with_dense_key(lines.join(product, "product_id", "left"), ["order_id", "item_id"], "sales_key")
+    # The key's bucket sizes come from the bare lines, not from the joined star.
+    bare = fact_lines(t.headers, t.items, item_cols=["item_id"], header_cols=["order_id"])
+    star = with_dense_key(
+        lines.join(product, "product_id", "left"), ["order_id", "item_id"], "sales_key", stats_from=bare.select("order_id")
+    )
     return star.select(
         "sales_key", "order_id", "item_id", "quantity", F.col("unit_price").alias("amount"),
         "line_total", "profit", "customer_key", "customer_id", "customer_name", "city",
