@@ -18,6 +18,8 @@ rule is what makes the final fact independent of the batch boundaries.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta, timezone
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,13 +63,43 @@ def commit(spark: SparkSession, root: str, batch: str) -> None:
     record.coalesce(1).write.mode("overwrite").json(f"{root}/log/{batch.replace(':', '')}")
 
 
-def arrived_lines(headers: DataFrame, items: DataFrame, period: str) -> DataFrame:
-    """Distinct fact lines with the batch in which each becomes loadable."""
-    lines = items.where(F.col("order_id").isNotNull()).select(*ITEM_COLUMNS, F.col("created_at").alias("line_at")).distinct()
+def next_start(batch: str, period: str) -> datetime:
+    """UTC start of the batch after ``batch`` (a batch name is its period's UTC start)."""
+    start = datetime.strptime(batch, "%Y-%m-%dT%H:%M:%S").replace(tzinfo=timezone.utc)
+    if period in ("day", "week", "hour"):
+        return start + {"day": timedelta(days=1), "week": timedelta(weeks=1), "hour": timedelta(hours=1)}[period]
+    months = {"month": 1, "quarter": 3, "year": 12}[period]
+    total = start.year * 12 + start.month - 1 + months
+    return start.replace(year=total // 12, month=total % 12 + 1)
+
+
+def arrived_lines(headers: DataFrame, items: DataFrame, period: str, since: datetime | None = None) -> DataFrame:
+    """Distinct fact lines with the batch in which each becomes loadable.
+
+    With ``since`` (the start of the first batch not yet committed), only lines
+    that become loadable from then on are read: lines that arrived since, with
+    any header, and older lines whose header arrived since. Both filters are
+    bounds on ``created_at`` that reach the Parquet scans, so a nightly run
+    reads the new rows, not the history of both tables joined again.
+    """
+    lines = items.where(F.col("order_id").isNotNull()).select(*ITEM_COLUMNS, F.col("created_at").alias("line_at"))
     heads = headers.where(F.col("order_date").isNotNull()).select(
         "order_id", "customer_id", "order_date", F.col("created_at").alias("header_at")
     )
-    return lines.join(heads, "order_id").withColumn("batch", batch_of(F.greatest("line_at", "header_at"), period))
+    if since is None:
+        joined = lines.join(heads, "order_id").distinct()
+    else:
+        cut = F.lit(since).cast("timestamp")
+        new = lines.where(F.col("line_at") >= cut).join(heads, "order_id").distinct()
+        held = lines.where(F.col("line_at") < cut).join(heads.where(F.col("header_at") >= cut), "order_id").distinct()
+        joined = new.unionByName(held)
+    return joined.withColumn("batch", batch_of(F.greatest("line_at", "header_at"), period))
+
+
+def resume_point(spark: SparkSession, root: str, period: str) -> datetime | None:
+    """Start of the first batch after the last committed one, or None before the first run."""
+    done = committed_batches(spark, root)
+    return next_start(max(done), period) if done else None
 
 
 def pending_batches(spark: SparkSession, root: str, candidates: DataFrame) -> list[str]:
@@ -104,7 +136,7 @@ def run_fact_append(
     partition each) and then committed in order: the same result as one job
     per batch, for the cost of one pass when catching up.
     """
-    lines = arrived_lines(headers, items, period)
+    lines = arrived_lines(headers, items, period, resume_point(spark, root, period))
     pending = pending_batches(spark, root, lines)
     if max_batches is None and pending:
         append_fact_batch(lines, root, pending)
@@ -128,8 +160,11 @@ def read_fact(spark: SparkSession, root: str) -> DataFrame:
     return fact.where(F.col("batch").isin(*done)).select(*FACT_COLUMNS)
 
 
-def _customer_batches(headers: DataFrame, period: str) -> DataFrame:
-    return headers.where(F.col("customer_id").isNotNull()).withColumn("batch", batch_of(F.col("created_at"), period))
+def _customer_batches(headers: DataFrame, period: str, since: datetime | None = None) -> DataFrame:
+    heads = headers.where(F.col("customer_id").isNotNull())
+    if since is not None:
+        heads = heads.where(F.col("created_at") >= F.lit(since).cast("timestamp"))
+    return heads.withColumn("batch", batch_of(F.col("created_at"), period))
 
 
 def upsert_customer_batch(
@@ -172,7 +207,7 @@ def upsert_customer_batch(
 def run_customer_upsert(
     spark: SparkSession, headers: DataFrame, root: str, period: str = BATCH_PERIOD, max_batches: int | None = None
 ) -> int:
-    heads = _customer_batches(headers, period)
+    heads = _customer_batches(headers, period, resume_point(spark, root, period))
     done_batches = sorted(committed_batches(spark, root))
     previous = done_batches[-1].replace(":", "") if done_batches else None
     pending = pending_batches(spark, root, heads)
