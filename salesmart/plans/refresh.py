@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions.text import char_length
 from salesmart.plans.enrich import matched_lines
+from salesmart.plans.metrics import KPIS_SQL
 from salesmart.plans.quality import REJECTING_RULES, rule_failures
 from salesmart.plans.warehouse import (
     DIM_CUSTOMER_SQL,
@@ -317,3 +318,39 @@ WAREHOUSE_BUILD_SQL = "\nUNION ALL\n".join(
 )
 
 WAREHOUSE_CSV_EXPORT_SQL = WAREHOUSE_BUILD_SQL.replace("row_count", "rows_exported")
+
+
+def register_warehouse_views(spark: SparkSession, root: str, prefix: str = "") -> list[str]:
+    """Make the published star queryable by name in Spark SQL (session temporary views)."""
+    version = storage.current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse under {root}")
+    names = []
+    for name in WAREHOUSE_ORDER:
+        spark.read.parquet(storage.version_path(root, version, name)).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
+# Headline figures over the published star, in Spark SQL against the views.
+STAR_KPIS_SPARK_SQL = """
+SELECT CAST(coalesce(sum(f.line_total), 0) AS DECIMAL(18,2)) AS revenue,
+       count(DISTINCT f.order_id) AS orders,
+       try_divide(CAST(coalesce(sum(f.line_total), 0) AS DOUBLE), CAST(count(DISTINCT f.order_id) AS DOUBLE)) AS avg_order_value,
+       CAST(coalesce(sum(f.profit), 0) AS DECIMAL(18,2)) AS profit,
+       CAST(coalesce(sum(f.quantity), 0) AS BIGINT) AS units
+FROM {prefix}fact_sales f
+JOIN {prefix}dim_date d ON d.date_key = f.date_key
+"""
+
+
+def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Headline figures computed with Spark SQL over the published star's tables by name."""
+    root = storage.job_root(spark, "warehouse", source_dir)
+    if storage.current_version(spark, root) is None:
+        build_warehouse(spark, read_shop(spark, source_dir), root)
+    prefix = f"salesmart_{storage.source_digest(source_dir)}_"
+    register_warehouse_views(spark, root, prefix)
+    return spark.sql(STAR_KPIS_SPARK_SQL.format(prefix=prefix))
+
+WAREHOUSE_SQL_SQL = KPIS_SQL

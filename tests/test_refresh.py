@@ -162,3 +162,10 @@ def test_end_to_end_stops_at_first_failure(spark):
     missing = tempfile.mkdtemp(prefix="salesmart-empty-")
     report = refresh.end_to_end(spark, missing, fresh_root(), LOAD_TS)
     assert [(r["stage"], r["status"]) for r in report.collect()] == [("source_refresh", "failed")]
+
+
+@pytest.mark.parametrize("where", ["sf0.001", "odd"])
+def test_star_is_queryable_by_name_in_spark_sql(spark, where):
+    source = odd_dir() if where == "odd" else data_dir(where)
+    assert_same(refresh.warehouse_sql(spark, source), duck(source), refresh.WAREHOUSE_SQL_SQL)
+    assert spark.catalog.tableExists(f"salesmart_{storage.source_digest(source)}_fact_sales")
