@@ -81,6 +81,8 @@ def in_global_order(
         else:
             name = f"_order_{i}"
             df = df.withColumn(name, c)
+            if i == 0 and stats_from is not None:
+                stats_from = stats_from.withColumn(name, c)
             named.append(name)
     lead = named[0]
     bucketed, buckets = _bucketed(df, lead, rows_per_bucket, stats_from)

@@ -107,9 +107,9 @@ def build_rfm_scores(t: ShopTables, as_of: date = AS_OF) -> DataFrame:
     n = base.count()
     # Rank 1 + (rows strictly before in ascending order): for recency the order
     # is descending (strictly larger recency counts), so order by its negation.
-    scored = in_global_order(base, [F.negative(F.col("recency_days"))], rank="_r")
-    scored = in_global_order(scored, ["frequency"], rank="_f")
-    scored = in_global_order(scored, ["monetary"], rank="_m")
+    scored = in_global_order(base, [F.negative(F.col("recency_days"))], rank="_r", stats_from=base)
+    scored = in_global_order(scored, ["frequency"], rank="_f", stats_from=base)
+    scored = in_global_order(scored, ["monetary"], rank="_m", stats_from=base)
 
     def score(c: str):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(c) - 1) / F.lit(max(n, 1)))).cast("int")
@@ -175,7 +175,7 @@ def build_customer_pareto_share(t: ShopTables, share: float = PARETO_SHARE) -> D
     )
     n = buyers.count()
     top_n = math.ceil(share * n)
-    ranked = in_global_order(buyers, [F.negative(F.col("revenue")), "customer_id"], row_number="_rn")
+    ranked = in_global_order(buyers, [F.negative(F.col("revenue")), "customer_id"], row_number="_rn", stats_from=buyers)
     agg = ranked.agg(
         F.count(F.lit(1)).cast("long").alias("buyers"),
         F.coalesce(F.sum(F.when(F.col("_rn") <= top_n, F.col("revenue"))), zero()).cast(MONEY).alias("top_revenue"),
