@@ -354,3 +354,43 @@ def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.sql(STAR_KPIS_SPARK_SQL.format(prefix=prefix))
 
 WAREHOUSE_SQL_SQL = KPIS_SQL
+
+
+def csv_roundtrip_check(spark: SparkSession, warehouse_root: str, export_root: str) -> DataFrame:
+    """Per exported table: rows in the table, and rows that differ after reading the CSV back (want 0)."""
+    version = storage.current_version(spark, warehouse_root)
+    if version is None:
+        raise FileNotFoundError(f"no published warehouse under {warehouse_root}")
+    parts = []
+    for name in WAREHOUSE_ORDER:
+        table = csv_ready(spark.read.parquet(storage.version_path(warehouse_root, version, name)))
+        back = read_csv_export(spark, f"{export_root}/{name}", table.schema)
+        differing = back.exceptAll(table).unionByName(table.exceptAll(back))
+        parts += [
+            _count_row(table, name, "rows", ["rows_differing"]),
+            _count_row(differing, name, "rows_differing", ["rows"]),
+        ]
+    return _union(parts).groupBy("table_name").agg(
+        F.sum("rows").cast("long").alias("rows"), F.sum("rows_differing").cast("long").alias("rows_differing")
+    )
+
+
+def csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the published star as CSV and count the rows that do not read back unchanged."""
+    warehouse_root = storage.job_root(spark, "warehouse", source_dir)
+    if storage.current_version(spark, warehouse_root) is None:
+        build_warehouse(spark, read_shop(spark, source_dir), warehouse_root)
+    export_root = storage.job_root(spark, "csv_export", source_dir)
+    export_csv(spark, warehouse_root, export_root)
+    return csv_roundtrip_check(spark, warehouse_root, export_root)
+
+
+CSV_ROUNDTRIP_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS table_name, count(*) AS rows, CAST(0 AS BIGINT) AS rows_differing FROM ({sql})"
+    for name, sql in [
+        ("dim_customer", DIM_CUSTOMER_SQL),
+        ("dim_product", DIM_PRODUCT_SQL),
+        ("dim_date", DIM_DATE_SQL),
+        ("fact_sales", FACT_SALES_SQL),
+    ]
+)

@@ -169,3 +169,9 @@ def test_star_is_queryable_by_name_in_spark_sql(spark, where):
     source = odd_dir() if where == "odd" else data_dir(where)
     assert_same(refresh.warehouse_sql(spark, source), duck(source), refresh.WAREHOUSE_SQL_SQL)
     assert spark.catalog.tableExists(f"salesmart_{storage.source_digest(source)}_fact_sales")
+
+
+@pytest.mark.parametrize("where", ["sf0.001", "odd"])
+def test_csv_roundtrip_reports_no_differences(spark, where):
+    source = odd_dir() if where == "odd" else data_dir(where)
+    assert_same(refresh.csv_roundtrip(spark, source), duck(source), refresh.CSV_ROUNDTRIP_SQL)
