@@ -7,9 +7,10 @@
 * ``order_totals``   - each header's stated total beside the sum of its lines
 
 Order lines can arrive twice as exact copies with one ``item_id``. The copies
-are removed *after* the join with the headers: the join already shuffles by
-``order_id``, and the distinct aggregate groups by columns that include
-``order_id``, so it runs in the join's stage with no extra exchange.
+are removed *before* the join with the headers, by an aggregate that combines
+map-side, so even a pile of copies of one line shrinks before it is shuffled.
+The join by ``order_id`` then runs as its own stage, where adaptive execution
+can split an order that holds an outsized share of the lines.
 """
 
 from __future__ import annotations
@@ -37,11 +38,9 @@ def matched_lines(
     """Distinct order lines (exact repeats once) whose order_id matches a header."""
     item_cols = item_cols or ITEM_COLUMNS
     header_cols = header_cols or HEADER_COLUMNS
-    lines = items.where(F.col("order_id").isNotNull()).select(
-        *dict.fromkeys(["order_id", *item_cols])
-    )
+    lines = items.where(F.col("order_id").isNotNull()).select(*dict.fromkeys(["order_id", *item_cols])).distinct()
     heads = headers.select(*dict.fromkeys(["order_id", *header_cols]))
-    return lines.join(heads, "order_id").distinct()
+    return lines.join(heads, "order_id")
 
 
 def fact_lines(
@@ -128,12 +127,15 @@ def build_sales_detail(t: ShopTables) -> DataFrame:
     )
 
 
+def distinct_lines(items: DataFrame) -> DataFrame:
+    """Distinct order lines with an order_id; repeats collapse map-side before any shuffle."""
+    return items.where(F.col("order_id").isNotNull()).select(*ITEM_COLUMNS).distinct()
+
+
 def build_order_totals(t: ShopTables) -> DataFrame:
     """Every header beside the count and sum of its distinct lines."""
     lines = (
-        t.items.where(F.col("order_id").isNotNull())
-        .select(*ITEM_COLUMNS)
-        .distinct()
+        distinct_lines(t.items)
         .groupBy("order_id")
         .agg(
             F.count(F.lit(1)).alias("line_count"),

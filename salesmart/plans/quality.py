@@ -18,7 +18,7 @@ from salesmart.functions import calendar as cal
 from salesmart.functions.money import line_total
 from salesmart.functions.text import char_length
 from salesmart.operators.global_order import with_dense_key
-from salesmart.plans.enrich import ITEM_COLUMNS, matched_lines
+from salesmart.plans.enrich import distinct_lines, matched_lines
 from salesmart.sources.schemas import FOREIGN_KEYS, SOURCE_KEYS, STRING_LIMITS
 from salesmart.sources.shop import ShopTables, read_shop
 
@@ -81,12 +81,8 @@ def build_length_violations(t: ShopTables) -> DataFrame:
 
 
 def build_header_line_mismatch(t: ShopTables) -> DataFrame:
-    lines = (
-        t.items.where(F.col("order_id").isNotNull())
-        .select(*ITEM_COLUMNS)
-        .distinct()
-        .groupBy("order_id")
-        .agg(F.sum(line_total()).cast("decimal(18,2)").alias("lines_total"))
+    lines = distinct_lines(t.items).groupBy("order_id").agg(
+        F.sum(line_total()).cast("decimal(18,2)").alias("lines_total")
     )
     joined = t.headers.select("order_id", F.col("total_amount").alias("header_total")).join(lines, "order_id")
     same = F.col("header_total").isNotNull() & F.col("lines_total").isNotNull() & (
