@@ -245,8 +245,10 @@ def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
 # --------------------------------------------------------------------------- jobs over the extracts
 
 def _paths(spark: SparkSession, job: str, source_dir: str) -> tuple[str, str]:
+    """Output folder and checkpoint of a job; the checkpoint is named after the output
+    it describes, so a new output location starts from the beginning of the stream."""
     root = storage.job_root(spark, job, source_dir)
-    checkpoint = f"{storage.checkpoint_root(spark)}/salesmart/{job}/{storage.source_digest(source_dir)}"
+    checkpoint = f"{storage.checkpoint_root(spark)}/salesmart/{job}/{storage.source_digest(root)}"
     return root, checkpoint
 
 
