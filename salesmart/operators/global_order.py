@@ -7,6 +7,11 @@ bucket in its own window task, and add what all earlier buckets hold. The
 per-bucket table has one row per bucket, at most ``MAX_BUCKETS``, so it is
 broadcast with a proven size bound.
 
+Cost: a count (and, beyond one bucket, a quantile pass and a per-bucket
+count) before the numbering pass. With ``stats_from``, a cheaper plan with
+the same rows (for example the bare order lines under a joined star), those
+passes read it, and the full plan runs once. One bucket needs no offsets.
+
 Equal leading values always land in one bucket, so ranks of ties are exact.
 Results depend only on the data and the order, never on partitioning: a
 retried task or a rerun gives the same numbers.
@@ -15,6 +20,7 @@ retried task or a rerun gives the same numbers.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,20 +33,17 @@ MAX_BUCKETS = 4096
 _BUCKET = "_order_bucket"
 
 
-def _bucketed(
-    df: DataFrame, lead: str, rows_per_bucket: int, stats_from: DataFrame | None = None
-) -> tuple[DataFrame, int]:
-    """Add a bucket index, non-decreasing in ``lead``, and say how many buckets there are.
+def _bucketer(stats: DataFrame, lead: str, rows_per_bucket: int) -> tuple[Callable[[DataFrame], DataFrame], int]:
+    """A function adding a bucket index non-decreasing in ``lead``, and the number of buckets.
 
-    Runs one count, and a quantile pass when the rows need several buckets,
-    over ``stats_from`` when given (a cheaper plan with the same rows and the
-    same ``lead`` values), else over ``df``.
+    Runs one count over ``stats``, and a quantile pass when the rows need
+    several buckets. The function can be applied to any DataFrame holding
+    ``lead``: equal values always get the same bucket.
     """
-    stats = stats_from if stats_from is not None else df
     rows = stats.count()
     buckets = min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)) if rows else 1
     if buckets <= 1:
-        return df.withColumn(_BUCKET, F.lit(0)), 1
+        return (lambda d: d.withColumn(_BUCKET, F.lit(0))), 1
     from pyspark.ml.feature import Bucketizer
 
     probs = [i / buckets for i in range(1, buckets)]
@@ -50,7 +53,7 @@ def _bucketed(
     bucketizer = Bucketizer(
         splits=[-math.inf, *splits, math.inf], inputCol=lead, outputCol=_BUCKET, handleInvalid="keep"
     )
-    return bucketizer.transform(df).withColumn(_BUCKET, F.col(_BUCKET).cast("int")), buckets
+    return (lambda d: bucketizer.transform(d).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))), buckets
 
 
 def in_global_order(
@@ -85,7 +88,8 @@ def in_global_order(
                 stats_from = stats_from.withColumn(name, c)
             named.append(name)
     lead = named[0]
-    bucketed, buckets = _bucketed(df, lead, rows_per_bucket, stats_from)
+    add_bucket, buckets = _bucketer(stats_from if stats_from is not None else df, lead, rows_per_bucket)
+    bucketed = add_bucket(df)
     within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc() for c in named])
     value_type = bucketed.schema[sum_before[0]].dataType if sum_before else None
 
@@ -93,17 +97,18 @@ def in_global_order(
         # One bucket: every row is numbered by one window task, nothing to add.
         out = bucketed.withColumns({"_n_before": F.lit(0), "_s_before": F.lit(None).cast(value_type or "long")})
     else:
-        # Bucket totals and the windows read the same exchange, which Spark
-        # reuses, so the input is computed once for both.
-        shuffled = bucketed.repartition(_BUCKET)
+        # Rows per bucket come from the cheap statistics plan when there is one
+        # (sums need the values, so they read ``df``); the per-bucket totals
+        # combine map-side and hold one row per bucket.
         totals = [F.count(F.lit(1)).alias("_n")]
         if sum_before:
             totals.append(F.coalesce(F.sum(sum_before[0]), F.lit(0)).alias("_s"))
-        per_bucket = shuffled.groupBy(_BUCKET).agg(*totals)
+        source = add_bucket(stats_from) if stats_from is not None and not sum_before else bucketed
+        per_bucket = source.groupBy(_BUCKET).agg(*totals)
         earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
         offsets = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before")]
         offsets.append((F.sum("_s").over(earlier) if sum_before else F.lit(None).cast("long")).alias("_s_before"))
-        out = shuffled.join(F.broadcast(per_bucket.select(_BUCKET, *offsets)), _BUCKET)
+        out = bucketed.join(F.broadcast(per_bucket.select(_BUCKET, *offsets)), _BUCKET)
 
     if row_number:
         out = out.withColumn(row_number, (F.col("_n_before") + F.row_number().over(within)).cast("long"))

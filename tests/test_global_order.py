@@ -36,3 +36,14 @@ def test_ties_share_a_rank_across_buckets(spark, rows_per_bucket):
     got = in_global_order(df, ["v"], rank="rk", rows_per_bucket=rows_per_bucket)
     want = df.select("id", "v", F.rank().over(Window.orderBy("v")).cast("long").alias("rk"))
     assert got.select("id", "v", "rk").exceptAll(want).count() == 0
+
+
+@pytest.mark.parametrize("rows_per_bucket", [10_000, 37])
+def test_statistics_from_a_cheaper_plan(spark, rows_per_bucket):
+    base = spark.range(0, 900).select(F.col("id"), (F.col("id") * 7 % 13).alias("g"))
+    # the "expensive" plan: the same rows after a self-join on a unique key
+    wide = base.join(base.select("id", F.col("g").alias("g2")), "id")
+    got = in_global_order(wide, [F.negative(F.col("g")), "id"], row_number="rn", stats_from=base, rows_per_bucket=rows_per_bucket)
+    want = wide.select("id", F.row_number().over(Window.orderBy(F.desc("g"), "id")).cast("long").alias("rn"))
+    assert got.select("id", "rn").exceptAll(want).count() == 0
+    assert got.count() == 900
