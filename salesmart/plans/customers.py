@@ -13,7 +13,7 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
@@ -491,3 +491,67 @@ def build_customer_identity_components(t: ShopTables) -> DataFrame:
 def customer_identity_components(spark: SparkSession, source_dir: str) -> DataFrame:
     """Accounts grouped into one identity per person, linked transitively by email or name and city."""
     return build_customer_identity_components(read_shop(spark, source_dir))
+
+
+def build_customer_segment_history(t: ShopTables) -> DataFrame:
+    """Each customer's spend segment over time, as versions with valid-from and valid-to times.
+
+    Headers are taken in arrival order (created_at, then order_id); a version
+    starts at a customer's first header and whenever the running spend moves
+    to another segment. Running spend per customer is the global running sum
+    over (customer, arrival) minus the sum before the customer's first header,
+    so the busiest customer's headers are spread over several window tasks
+    instead of one. The leading order value packs customer and arrival time
+    exactly into one decimal, so buckets may split one customer by time.
+    """
+    heads = t.headers.where(F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()).select(
+        "customer_id", "order_id", "created_at", F.coalesce("total_amount", zero()).cast(MONEY).alias("amount")
+    )
+    packed = (
+        F.col("customer_id").cast("decimal(38,0)") * F.lit(10**16).cast("decimal(38,0)")
+        + F.unix_micros("created_at").cast("decimal(38,0)")
+    ).cast("decimal(38,0)")
+    ordered = in_global_order(
+        heads, [packed, "order_id"], row_number="_rn", sum_before=("amount", "_before"), stats_from=heads
+    )
+    start = ordered.groupBy("customer_id").agg(
+        F.min("_rn").alias("_first"), F.min_by("_before", "_rn").alias("_start")
+    )
+    steps = ordered.join(start, "customer_id").select(
+        "customer_id", "order_id", "created_at", "_rn", "_first",
+        (F.col("_before") - F.col("_start")).cast(MONEY).alias("_prior"),
+        (F.col("_before") - F.col("_start") + F.col("amount")).cast(MONEY).alias("spend"),
+    )
+    changes = steps.where(
+        (F.col("_rn") == F.col("_first")) | (spend_segment("spend") != spend_segment("_prior"))
+    ).select("customer_id", "order_id", F.col("created_at").alias("valid_from"), "spend", spend_segment("spend").alias("customer_segment"), "_rn")
+    # Versions per customer are few (segment changes), so this window is small.
+    nxt = Window.partitionBy("customer_id").orderBy("_rn")
+    return changes.select(
+        "customer_id", "customer_segment", "valid_from",
+        F.lead("valid_from").over(nxt).alias("valid_to"),
+        "spend", "order_id",
+        F.lead("valid_from").over(nxt).isNull().alias("is_current"),
+    )
+
+
+def customer_segment_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Versions of each customer's spend segment in order-arrival time (a slowly changing dimension)."""
+    return build_customer_segment_history(read_shop(spark, source_dir))
+
+
+_SEGMENT = "CASE WHEN {x} > 1000 THEN 'Premium' WHEN {x} > 500 THEN 'Gold' ELSE 'Standard' END"
+
+CUSTOMER_SEGMENT_HISTORY_SQL = f"""
+WITH h AS (SELECT customer_id, order_id, created_at, CAST(coalesce(total_amount, 0) AS DECIMAL(18,2)) AS amount
+           FROM order_headers WHERE customer_id IS NOT NULL AND created_at IS NOT NULL),
+r AS (SELECT *, sum(amount) OVER (PARTITION BY customer_id ORDER BY created_at, order_id
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spend,
+             row_number() OVER (PARTITION BY customer_id ORDER BY created_at, order_id) AS rn FROM h),
+c AS (SELECT * FROM r WHERE rn = 1 OR {_SEGMENT.format(x='spend')} <> {_SEGMENT.format(x='spend - amount')})
+SELECT customer_id, {_SEGMENT.format(x='spend')} AS customer_segment, created_at AS valid_from,
+       lead(created_at) OVER (PARTITION BY customer_id ORDER BY rn) AS valid_to,
+       CAST(spend AS DECIMAL(18,2)) AS spend, order_id,
+       lead(created_at) OVER (PARTITION BY customer_id ORDER BY rn) IS NULL AS is_current
+FROM c
+"""
