@@ -460,7 +460,7 @@ def top_products_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
     return build_top_products_per_month(read_shop(spark, source_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 
 _SEG_FACT = f"WITH {SPEND.strip()},{PRODUCT_CATEGORY},{FACT_LINES}"
 _LINES = f"""

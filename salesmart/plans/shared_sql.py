@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference SQL of the plans.
+"""SQL fragments shared by the SQL statements that state what each plan returns.
 
 Each plan module keeps, beside its DataFrame code, a plain SQL statement that
 states what the plan returns over the four source tables (registered as views
