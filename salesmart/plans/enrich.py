@@ -109,13 +109,21 @@ def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def build_sales_detail(t: ShopTables) -> DataFrame:
-    """Matched lines with product and customer attributes, line total and profit."""
-    lines = matched_lines(t.headers, t.items)
-    products = t.products.select("product_id", "product_name", "category", "price")
+    """Matched lines with product and customer attributes, line total and profit.
+
+    Customer attributes are joined to the headers, which are fewer than the
+    lines; the lines then meet the enriched headers once, by order_id.
+    """
     customers = t.customers.select("customer_id", "first_name", "last_name", "city", "registration_date")
+    headers = t.headers.join(customers, "customer_id", "left")
+    lines = matched_lines(
+        headers,
+        t.items,
+        header_cols=[*HEADER_COLUMNS, "first_name", "last_name", "city", "registration_date"],
+    )
+    products = t.products.select("product_id", "product_name", "category", "price")
     return (
         lines.join(products, "product_id", "left")
-        .join(customers, "customer_id", "left")
         .select(
             "order_id", "customer_id", "order_date", "total_amount", "status",
             "item_id", "product_id", "quantity", "unit_price",
