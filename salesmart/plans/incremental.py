@@ -58,9 +58,12 @@ def committed_batches(spark: SparkSession, root: str) -> set[str]:
     return {r["batch"] for r in rows}
 
 
-def commit(spark: SparkSession, root: str, batch: str) -> None:
-    record = spark.createDataFrame([(batch, storage.now_utc())], LOG_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").json(f"{root}/log/{batch.replace(':', '')}")
+def commit(spark: SparkSession, root: str, batch: str | list[str]) -> None:
+    """Record batches as committed: one small record per run, named after its last batch."""
+    batches = [batch] if isinstance(batch, str) else list(batch)
+    now = storage.now_utc()
+    record = spark.createDataFrame([(b, now) for b in batches], LOG_SCHEMA)
+    record.coalesce(1).write.mode("overwrite").json(f"{root}/log/{batches[-1].replace(':', '')}")
 
 
 def next_start(batch: str, period: str) -> datetime:
@@ -140,8 +143,7 @@ def run_fact_append(
     pending = pending_batches(spark, root, lines)
     if max_batches is None and pending:
         append_fact_batch(lines, root, pending)
-        for batch in pending:
-            commit(spark, root, batch)
+        commit(spark, root, pending)
         return len(pending)
     done = 0
     for batch in pending:
@@ -214,8 +216,7 @@ def run_customer_upsert(
     if max_batches is None and pending:
         upsert_customer_batch(spark, root, heads, pending, previous)
         storage.publish(spark, root, pending[-1].replace(":", ""), ["dim_customer"], storage.now_utc())
-        for batch in pending:
-            commit(spark, root, batch)
+        commit(spark, root, pending)
         return len(pending)
     done = 0
     for batch in pending:
