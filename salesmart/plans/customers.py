@@ -21,7 +21,7 @@ from salesmart.functions.money import money_sum, ratio, zero
 from salesmart.functions.segments import spend_segment
 from salesmart.functions.text import text_key
 from salesmart.operators.global_order import in_global_order
-from salesmart.plans.enrich import customer_spend, fact_lines, matched_lines, product_categories
+from salesmart.plans.enrich import fact_lines, matched_lines, product_categories
 from salesmart.plans.shared_sql import FACT_LINES, PRODUCT_CATEGORY, text_key_sql
 from salesmart.sources.schemas import MONEY
 from salesmart.sources.shop import ShopTables, read_shop

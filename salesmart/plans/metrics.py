@@ -30,8 +30,6 @@ from salesmart.plans.shared_sql import FACT_LINES, PRODUCT_CATEGORY, SPEND, text
 from salesmart.sources.schemas import MONEY
 from salesmart.sources.shop import ShopTables, read_shop
 
-LINE_COLS = ["item_id", "order_id", "product_id", "quantity", "unit_price"]
-
 
 def _sum_money(c: str) -> F.Column:
     return F.sum(c).cast(MONEY)
