@@ -64,11 +64,15 @@ def build_product_pair_affinity(t: ShopTables, min_orders: int = MIN_ORDERS_TOGE
     pruning). The self-join emits the pairs of each order; adaptive execution
     splits an order whose rows overload a task.
     """
+    # The baskets feed five branches (order count, product counts, pruning and
+    # both sides of the self-join); a checkpoint in the shared checkpoint folder
+    # computes them once and cuts the lineage.
     baskets = (
         fact_lines(t.headers, t.items, item_cols=["item_id", "product_id"], header_cols=["order_id"])
         .where(F.col("product_id").isNotNull())
         .select("order_id", "product_id")
         .distinct()
+        .checkpoint()
     )
     n = baskets.select(F.count_distinct("order_id").cast("double")).scalar()
     per_product = baskets.groupBy("product_id").agg(F.count(F.lit(1)).alias("orders_p"))
