@@ -549,8 +549,8 @@ r AS (SELECT *, sum(amount) OVER (PARTITION BY customer_id ORDER BY created_at,
                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS spend,
              row_number() OVER (PARTITION BY customer_id ORDER BY created_at, order_id) AS rn FROM h),
 c AS (SELECT * FROM r WHERE rn = 1 OR {_SEGMENT.format(x='spend')} <> {_SEGMENT.format(x='spend - amount')})
-SELECT customer_id, {_SEGMENT.format(x='spend')} AS customer_segment, created_at AS valid_from,
-       lead(created_at) OVER (PARTITION BY customer_id ORDER BY rn) AS valid_to,
+SELECT customer_id, {_SEGMENT.format(x='spend')} AS customer_segment, timezone('UTC', created_at) AS valid_from,
+       timezone('UTC', lead(created_at) OVER (PARTITION BY customer_id ORDER BY rn)) AS valid_to,
        CAST(spend AS DECIMAL(18,2)) AS spend, order_id,
        lead(created_at) OVER (PARTITION BY customer_id ORDER BY rn) IS NULL AS is_current
 FROM c

@@ -290,7 +290,7 @@ SELECT item_id, CAST(sum(c) AS BIGINT) AS copies, count(*) AS versions FROM v GR
 LATE_ARRIVALS_SQL = """
 WITH l AS (SELECT DISTINCT item_id, order_id, created_at FROM order_items
            WHERE order_id IS NOT NULL AND created_at IS NOT NULL)
-SELECT l.item_id, l.order_id, h.order_date, l.created_at,
+SELECT l.item_id, l.order_id, h.order_date, timezone('UTC', l.created_at) AS created_at,
        CAST(CAST(timezone('UTC', l.created_at) AS DATE) - h.order_date AS INTEGER) AS lag_days
 FROM l JOIN order_headers h ON h.order_id = l.order_id
 WHERE h.order_date IS NOT NULL AND CAST(timezone('UTC', l.created_at) AS DATE) - h.order_date > 1

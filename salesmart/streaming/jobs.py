@@ -288,7 +288,7 @@ def streaming_customer_segments(spark: SparkSession, source_dir: str) -> DataFra
 
 
 STREAMING_LINE_DEDUP_SQL = """
-SELECT DISTINCT item_id, order_id, product_id, quantity, unit_price, created_at
+SELECT DISTINCT item_id, order_id, product_id, quantity, unit_price, timezone('UTC', created_at) AS created_at
 FROM order_items WHERE item_id IS NOT NULL
 """
 
