@@ -150,31 +150,48 @@ RULES = ("null_key", "conflicting_key", "too_long", "null_order_date")
 REJECTING_RULES = ("null_key", "conflicting_key", "too_long")
 
 
-def rule_failures(df: DataFrame, table: str) -> DataFrame:
-    """Each distinct row of ``df`` with one row per failed rule: row columns + rule, column_name."""
-    key = SOURCE_KEYS[table]
-    rows = df.distinct()
+def rule_checks(table: str, key: str) -> list[tuple[str, str | None, F.Column]]:
+    """(rule, column, failing condition) of the source validation for one table."""
     checks = [
-        rows.where(F.col(key).isNull()).select("*", F.lit("null_key").alias("rule"), F.lit(None).cast("string").alias("column_name"))
+        ("null_key", None, F.col(key).isNull()),
+        ("conflicting_key", None, F.coalesce(F.col("_versions"), F.lit(1)) >= 2),
     ]
-    versions = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    conflicting = rows.join(versions.where(F.col("_versions") >= 2).select(key), key, "left_semi")
-    checks.append(
-        conflicting.select("*", F.lit("conflicting_key").alias("rule"), F.lit(None).cast("string").alias("column_name"))
-    )
     for column, limit in STRING_LIMITS.get(table, {}).items():
         if table == "products" and column == "category":
             continue  # validation leaves categories to the normalising queries
-        checks.append(
-            rows.where(char_length(column) > limit).select("*", F.lit("too_long").alias("rule"), F.lit(column).alias("column_name"))
-        )
+        checks.append(("too_long", column, F.coalesce(char_length(column) > limit, F.lit(False))))
     if table == "order_headers":
-        checks.append(
-            rows.where(F.col("order_date").isNull()).select(
-                "*", F.lit("null_order_date").alias("rule"), F.lit("order_date").alias("column_name")
-            )
-        )
-    return _union(checks)
+        checks.append(("null_order_date", "order_date", F.col("order_date").isNull()))
+    return checks
+
+
+def flagged_rows(df: DataFrame, table: str) -> DataFrame:
+    """Distinct rows of ``df`` with ``_versions``: distinct rows holding the same non-NULL key."""
+    key = SOURCE_KEYS[table]
+    rows = df.distinct()
+    versions = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+    return rows.join(versions, key, "left")
+
+
+def rule_failures(df: DataFrame, table: str) -> DataFrame:
+    """Each distinct row of ``df`` once per failed rule: the row's columns, rule and column_name.
+
+    One pass: the distinct rows and their key counts are computed once, every
+    rule is evaluated on each row into an array of failures, and the array is
+    exploded; rows that pass every rule have an empty array and drop out.
+    """
+    key = SOURCE_KEYS[table]
+    failed = F.array(
+        *[
+            F.when(cond, F.struct(F.lit(rule).alias("rule"), F.lit(column).cast("string").alias("column_name")))
+            for rule, column, cond in rule_checks(table, key)
+        ]
+    )
+    return (
+        flagged_rows(df, table)
+        .select(*df.columns, F.explode(F.filter(failed, lambda f: f.isNotNull())).alias("_f"))
+        .select(*df.columns, F.col("_f.rule").alias("rule"), F.col("_f.column_name").alias("column_name"))
+    )
 
 
 def build_source_quarantine(t: ShopTables) -> DataFrame:

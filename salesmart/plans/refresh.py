@@ -23,10 +23,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions.text import char_length
 from salesmart.plans.enrich import matched_lines
 from salesmart.plans.metrics import KPIS_SQL
-from salesmart.plans.quality import REJECTING_RULES, rule_failures
+from salesmart.plans.quality import REJECTING_RULES, rule_checks, flagged_rows, rule_failures
 from salesmart.plans.warehouse import (
     DIM_CUSTOMER_SQL,
     DIM_DATE_SQL,
@@ -59,23 +58,15 @@ def _count_row(df: DataFrame, name: str, column: str, others: list[str]) -> Data
 def rejected_flag(df: DataFrame, table: str) -> DataFrame:
     """Distinct rows of ``df`` with a boolean ``rejected``: NULL key, conflicting key or text too long.
 
-    The conflicting-key test counts distinct rows per key and joins the count
-    back by key; the other tests are row predicates. No row is compared with a
-    NULL-unsafe join.
+    The same rule conditions as the quarantine, evaluated in one pass over the
+    distinct rows; no row is compared with a NULL-unsafe join.
     """
     key = SOURCE_KEYS[table]
-    rows = df.distinct()
-    versions = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
-    flagged = rows.join(versions, key, "left")
-    too_long = [
-        F.coalesce(char_length(c) > n, F.lit(False))
-        for c, n in STRING_LIMITS.get(table, {}).items()
-        if not (table == "products" and c == "category")
-    ]
-    rejected = F.col(key).isNull() | (F.coalesce(F.col("_versions"), F.lit(1)) >= 2)
-    for cond in too_long:
-        rejected = rejected | cond
-    return flagged.withColumn("rejected", rejected).select(*df.columns, "rejected")
+    rejected = F.lit(False)
+    for rule, _column, cond in rule_checks(table, key):
+        if rule in REJECTING_RULES:
+            rejected = rejected | cond
+    return flagged_rows(df, table).select(*df.columns, rejected.alias("rejected"))
 
 
 def refresh_sources(spark: SparkSession, t: ShopTables, root: str, load_ts: datetime | None = None) -> DataFrame:
