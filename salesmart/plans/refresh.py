@@ -16,6 +16,7 @@ task or a rerun never duplicates rows.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
 
@@ -132,9 +133,15 @@ def build_warehouse(
         df.select("*", stamp).write.mode("overwrite").parquet(path)
         return spark.read.parquet(path)
 
-    dim_customer = write("dim_customer", build_dim_customer(t, **thresholds))
-    dim_product = write("dim_product", build_dim_product(t))
-    write("dim_date", build_dim_date(t))
+    # The three dimensions are independent: their jobs run side by side and
+    # share the cluster; the fact waits for all three. Any failure propagates
+    # before the publish marker is written.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        customer_job = pool.submit(lambda: write("dim_customer", build_dim_customer(t, **thresholds)))
+        product_job = pool.submit(lambda: write("dim_product", build_dim_product(t)))
+        date_job = pool.submit(lambda: write("dim_date", build_dim_date(t)))
+        dim_customer, dim_product = customer_job.result(), product_job.result()
+        date_job.result()
     write("fact_sales", build_fact_sales(t, dim_customer.drop("created_at"), dim_product.drop("created_at")))
     undated = matched_lines(t.headers.where(F.col("order_date").isNull()), t.items)
     write(UNDATED_LINES, undated)
