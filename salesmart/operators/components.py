@@ -1,15 +1,14 @@
-"""Connected components of entities that share keys, by distributed label propagation.
-
-The graph is bipartite: entities (customer accounts) on one side, link keys
-(an email, a name-and-city) on the other. Linking every entity to its keys
-instead of to every other holder of the key keeps the edge count linear: a key
-held by a third of all entities adds one edge per holder, not all pairs.
-
-Each round moves labels one hop: a key takes the smallest label of its
-holders, then an entity takes the smallest label of its keys. Both steps are
-aggregations (combined map-side, so a hot key is cheap) and joins. Rounds stop
-when no label changes; the labels are checkpointed every round, which cuts the
-lineage and makes a lost executor cost one round, not the whole history.
+"""Connected components by repeated contraction, in a number of rounds that grows with log(chain length).
+
+Things that share a key are linked through the key's smallest holder, one edge
+per holder, so a key held by a third of all rows adds no pairs.
+
+Each round every vertex points to the neighbour (or itself) that comes first in
+an order drawn anew for the round; vertices with one target merge and the edges
+between merged vertices remain. The graph shrinks by a constant factor a round
+in expectation, whatever its shape: a chain of a thousand links settles as a
+star does. Each round's table is checkpointed, which cuts the lineage and lets
+a lost executor cost one round.
 """
 
 from __future__ import annotations
@@ -17,32 +16,63 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 100
+
+def edges_through_keys(links: DataFrame) -> DataFrame:
+    """Edges ``src``, ``dst`` that join all ids holding one key, given ``id``, ``key`` pairs.
+
+    NULL ids and keys link nothing.
+    """
+    links = links.where(F.col("id").isNotNull() & F.col("key").isNotNull())
+    # Checkpointed so that both join inputs are plain exchanges, which adaptive
+    # execution can split where one key has very many holders.
+    first = (
+        links.groupBy("key")
+        .agg(F.min("id").alias("dst"), F.max("id").alias("_last"))
+        .where("dst < _last")
+        .select("key", "dst")
+        .checkpoint()
+    )
+    return links.join(first, "key").where("id != dst").select(F.col("id").alias("src"), "dst")
 
 
-def connected_components(entities: DataFrame, links: DataFrame, max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Label every entity with the smallest entity id of its component.
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every vertex of ``edges`` (``src``, ``dst``) with the smallest id of its component.
 
-    ``entities``: one column ``id`` (bigint). ``links``: ``id``, ``key`` pairs
-    (an entity holding a key). Returns ``id``, ``component``.
+    Returns ``id``, ``component``; vertices without an edge to another vertex
+    do not appear. Repeated edges and loops are allowed.
     """
-    links = links.select("id", "key").distinct().checkpoint()
-    labels = entities.select("id", F.col("id").alias("component")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = links.join(labels, "id").groupBy("key").agg(F.min("component").alias("key_component"))
-        reached = links.join(key_label, "key").groupBy("id").agg(F.min("key_component").alias("reached"))
-        nxt = (
-            labels.join(reached, "id", "left")
-            .select("id", F.least("component", F.coalesce("reached", "component")).alias("component"))
+    edges = edges.where("src != dst").select("src", "dst")
+    edges = edges.union(edges.select("dst", "src")).distinct().checkpoint()
+    levels: list[DataFrame] = []
+    while not edges.isEmpty():
+        draw = F.lit(len(levels))
+        targets = (
+            edges.groupBy("src")
+            .agg(F.min(F.struct(F.xxhash64(draw, "dst").alias("h"), F.col("dst").alias("to"))).alias("near"))
+            .select(
+                F.col("src").alias("id"),
+                F.least("near", F.struct(F.xxhash64(draw, "src").alias("h"), F.col("src").alias("to")))["to"].alias("to"),
+            )
+            .checkpoint()
+        )
+        levels.append(targets)
+        edges = (
+            edges.join(targets.toDF("src", "a"), "src")
+            .join(targets.toDF("dst", "b"), "dst")
+            .where("a != b")
+            .select(F.col("a").alias("src"), F.col("b").alias("dst"))
+            .distinct()
             .checkpoint()
         )
-        moved = (
-            labels.join(nxt.withColumnRenamed("component", "new"), "id")
-            .where(F.col("new") < F.col("component"))
-            .limit(1)
-            .count()
+    if not levels:
+        return edges.select(F.col("src").alias("id"), F.col("dst").alias("component"))
+    labels = levels.pop()
+    while levels:
+        labels = (
+            levels.pop()
+            .join(labels.toDF("to", "label"), "to", "left")
+            .select("id", F.coalesce("label", "to").alias("to"))
+            .checkpoint()
         )
-        labels = nxt
-        if moved == 0:
-            return labels
-    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
+    smallest = labels.groupBy("to").agg(F.min("id").alias("component")).checkpoint()
+    return labels.join(smallest, "to").select("id", "component")

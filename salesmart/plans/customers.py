@@ -20,6 +20,7 @@ from salesmart.functions import calendar as cal
 from salesmart.functions.money import money_sum, ratio, zero
 from salesmart.functions.segments import spend_segment
 from salesmart.functions.text import text_key
+from salesmart.operators.components import connected_components, edges_through_keys
 from salesmart.operators.global_order import in_global_order
 from salesmart.plans.enrich import fact_lines, matched_lines, product_categories
 from salesmart.plans.shared_sql import FACT_LINES, PRODUCT_CATEGORY, text_key_sql
@@ -470,8 +471,6 @@ SELECT k.email_key, k.customer_id, g.group_size FROM k JOIN g ON g.email_key = k
 
 def build_customer_identity_components(t: ShopTables) -> DataFrame:
     """Accounts linked by a shared email key, or by shared first name, last name and city keys."""
-    from salesmart.operators.components import connected_components
-
     c = t.customers
     email = c.where(F.col("email").isNotNull()).select(
         F.col("customer_id").alias("id"), F.concat(F.lit("email:"), text_key("email")).alias("key")
@@ -481,7 +480,12 @@ def build_customer_identity_components(t: ShopTables) -> DataFrame:
     name = named.select(
         F.col("customer_id").alias("id"), F.concat_ws("\u0001", F.lit("name"), *parts).alias("key")
     )
-    comps = connected_components(c.select(F.col("customer_id").alias("id")), email.unionByName(name))
+    linked = connected_components(edges_through_keys(email.unionByName(name)))
+    comps = (
+        c.select(F.col("customer_id").alias("id"))
+        .join(linked, "id", "left")
+        .select("id", F.coalesce("component", "id").alias("component"))
+    )
     sizes = comps.groupBy("component").agg(F.count(F.lit(1)).cast("long").alias("component_size"))
     return comps.join(sizes, "component").select(
         F.col("id").alias("customer_id"), F.col("component").alias("identity_id"), "component_size"

@@ -6,6 +6,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import data_dir, odd_dir
+from salesmart.operators.components import connected_components
 from salesmart.plans import customers
 
 
@@ -76,3 +77,11 @@ def test_chains_link_transitively(spark):
     out = customers.build_customer_identity_components(ShopTables(df, empty, empty, empty))
     got = {r["customer_id"]: (r["identity_id"], r["component_size"]) for r in out.collect()}
     assert got == {5: (2, 4), 9: (2, 4), 2: (2, 4), 7: (2, 4), 3: (3, 1)}
+
+
+def test_a_long_chain_is_one_component(spark):
+    n = 1000
+    chain = spark.range(n).selectExpr("(id * 7919) % 1000 as src", "((id + 1) * 7919) % 1000 as dst").where(f"src != {(n - 1) * 7919 % n}")
+    pair = spark.createDataFrame([(5000, 4000), (4000, 5000), (7, 7)], "src long, dst long")
+    got = {r["id"]: r["component"] for r in connected_components(chain.union(pair)).collect()}
+    assert got == {**dict.fromkeys(range(n), 0), 4000: 4000, 5000: 4000}
