@@ -124,9 +124,11 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         "value", _block(F.col("window_print"), F.col("block"))
     )
     near = F.bit_count(F.col("window_print").bitwiseXOR(F.col("fingerprint"))) <= MAX_BITS
+    # The index is thousands of times the items, which size estimates do not see: never broadcast it.
+    index = block_index(items.select("item_id", "size", "fingerprint")).hint("merge")
+    candidates = looked_up.join(index, ["size", "block", "value"]).where(near)
     return (
-        looked_up.join(block_index(items), ["size", "block", "value"])
-        .where(near)
+        join_lookup(candidates, items.select("item_id", "item_hashes"), ["item_id"])
         .select("text_key", "item_id", "start", weighted_similarity(F.col("hashes"), F.col("item_hashes")).alias("similarity"))
         .where(F.col("similarity") >= MIN_SIMILARITY)
         .groupBy("text_key", "item_id")
