@@ -172,11 +172,16 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
         words(text).alias("words"),
         facts("source", "lang", F.length(text)).alias("facts"),
     )
-    rows = sample.toPandas().sort_values("order", kind="stable").head(LABELLED_ROWS + UNLABELLED_ROWS)
-    good = rows["good"].to_numpy(dtype=float)
+    # Arrow keeps the features as flat numbers; as Python objects they would take ten times the memory.
+    table = sample.orderBy("order").limit(LABELLED_ROWS + UNLABELLED_ROWS).drop("order").toArrow()
+    good = table["good"].to_numpy()
     if min((good == 1).sum(), (good == 0).sum()) < 3:
         return None
-    return CoTrained([[np.asarray(f, dtype=np.int64) for f in rows[view]] for view in ("words", "facts")], good)
+
+    def features(name: str) -> list[np.ndarray]:
+        return [part for c in table[name].chunks for part in np.split(c.flatten().to_numpy(), np.cumsum(c.value_lengths())[:-1])]
+
+    return CoTrained([features("words"), features("facts")], good)
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
