@@ -1,59 +1,23 @@
 """Row numbers, ranks and running sums over a global order, computed in parallel.
 
 A window with ``orderBy`` and no ``partitionBy`` moves every row into one
-task. These operators cut the rows into buckets that are contiguous in the
-order (quantile boundaries of the leading order column), number or sum each
-bucket in its own window task, and add what all earlier buckets hold. The
-per-bucket table has one row per bucket, at most ``MAX_BUCKETS``, so it is
-broadcast with a proven size bound.
-
-Cost: a count (and, beyond one bucket, a quantile pass and a per-bucket
-count) before the numbering pass. With ``stats_from``, a cheaper plan with
-the same rows (for example the bare order lines under a joined star), those
-passes read it, and the full plan runs once. One bucket needs no offsets.
-
-Equal leading values always land in one bucket, so ranks of ties are exact.
-Results depend only on the data and the order, never on partitioning: a
-retried task or a rerun gives the same numbers.
+task. Here the rows are range-partitioned by the whole sort key, sorted and
+checkpointed. Each partition then numbers or sums its own rows, and a table with one
+row per partition, small enough to broadcast, adds what earlier partitions
+hold. Numbers come from the very rows they are given to, so they are 1..N whatever the data.
+
+Rows that agree in the whole key are told apart by a hash of all their columns, so a
+key shared by many rows is spread as well. Ranks are counted on distinct
+values and joined back; a value that most rows share costs one row there.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Rows handled by one window task; beyond this the rows are split into buckets.
-ROWS_PER_BUCKET = 2_000_000
-# Upper bound on buckets, which bounds the broadcast table of bucket totals.
-MAX_BUCKETS = 4096
-
-_BUCKET = "_order_bucket"
-
-
-def _bucketer(stats: DataFrame, lead: str, rows_per_bucket: int) -> tuple[Callable[[DataFrame], DataFrame], int]:
-    """A function adding a bucket index non-decreasing in ``lead``, and the number of buckets.
-
-    Runs one count over ``stats``, and a quantile pass when the rows need
-    several buckets. The function can be applied to any DataFrame holding
-    ``lead``: equal values always get the same bucket.
-    """
-    rows = stats.count()
-    buckets = min(MAX_BUCKETS, math.ceil(rows / rows_per_bucket)) if rows else 1
-    if buckets <= 1:
-        return (lambda d: d.withColumn(_BUCKET, F.lit(0))), 1
-    from pyspark.ml.feature import Bucketizer
-
-    probs = [i / buckets for i in range(1, buckets)]
-    bounds = stats.approxQuantile(lead, probs, 1.0 / (10 * buckets))
-    splits = sorted({float(b) for b in bounds if b is not None})
-    # The cast to double is monotone, so buckets stay contiguous in the order.
-    bucketizer = Bucketizer(
-        splits=[-math.inf, *splits, math.inf], inputCol=lead, outputCol=_BUCKET, handleInvalid="keep"
-    )
-    return (lambda d: bucketizer.transform(d).withColumn(_BUCKET, F.col(_BUCKET).cast("int"))), buckets
+# The low bits of monotonically_increasing_id: a row's place in its partition.
+_PLACE = (1 << 33) - 1
 
 
 def in_global_order(
@@ -62,74 +26,67 @@ def in_global_order(
     row_number: str | None = None,
     rank: str | None = None,
     sum_before: tuple[str, str] | None = None,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    stats_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Add global order statistics over ``order_cols`` (ascending).
+    """Add global order statistics over ``order_cols`` (ascending, NULLs first).
 
     * ``row_number``: 1..N in the order (``order_cols`` should identify a row);
     * ``rank``: 1 + the number of rows whose order values are strictly smaller;
     * ``sum_before=(value, name)``: sum of ``value`` over the rows before this
       one in row order (0 for the first row).
 
-    The first order column must be numeric and non-NULL. For a descending
-    order, pass a negated column. ``stats_from`` may hold the same rows with
-    the same first order column, computed more cheaply than ``df``; bucket
-    sizes are then taken from it.
+    For a descending order, pass a negated column.
     """
-    named = []
-    for i, c in enumerate(order_cols):
-        if isinstance(c, str):
-            named.append(c)
-        else:
-            name = f"_order_{i}"
-            df = df.withColumn(name, c)
-            if i == 0 and stats_from is not None:
-                stats_from = stats_from.withColumn(name, c)
-            named.append(name)
-    lead = named[0]
-    add_bucket, buckets = _bucketer(stats_from if stats_from is not None else df, lead, rows_per_bucket)
-    bucketed = add_bucket(df)
-    within = Window.partitionBy(_BUCKET).orderBy(*[F.col(c).asc() for c in named])
-    value_type = bucketed.schema[sum_before[0]].dataType if sum_before else None
-
-    if buckets == 1:
-        # One bucket: every row is numbered by one window task, nothing to add.
-        out = bucketed.withColumns({"_n_before": F.lit(0), "_s_before": F.lit(None).cast(value_type or "long")})
-    else:
-        # Rows per bucket come from the cheap statistics plan when there is one
-        # (sums need the values, so they read ``df``); the per-bucket totals
-        # combine map-side and hold one row per bucket.
-        totals = [F.count(F.lit(1)).alias("_n")]
-        if sum_before:
-            totals.append(F.coalesce(F.sum(sum_before[0]), F.lit(0)).alias("_s"))
-        source = add_bucket(stats_from) if stats_from is not None and not sum_before else bucketed
-        per_bucket = source.groupBy(_BUCKET).agg(*totals)
-        earlier = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-        offsets = [F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before")]
-        offsets.append((F.sum("_s").over(earlier) if sum_before else F.lit(None).cast("long")).alias("_s_before"))
-        out = bucketed.join(F.broadcast(per_bucket.select(_BUCKET, *offsets)), _BUCKET)
-
-    if row_number:
-        out = out.withColumn(row_number, (F.col("_n_before") + F.row_number().over(within)).cast("long"))
+    columns = df.columns
+    added = [c for c in (row_number, rank, sum_before and sum_before[1]) if c]
+    keys = [f"_order_{i}" for i in range(len(order_cols))]
+    df = df.withColumns({k: F.col(c) if isinstance(c, str) else c for k, c in zip(keys, order_cols)})
     if rank:
-        out = out.withColumn(rank, (F.col("_n_before") + F.rank().over(within)).cast("long"))
+        df = _with_rank(df, keys, rank)
+    if row_number or sum_before:
+        df = _with_place(df, keys, row_number, sum_before)
+    return df.select(*columns, *added)
+
+
+def _with_place(df: DataFrame, keys: list[str], row_number: str | None, sum_before: tuple[str, str] | None) -> DataFrame:
+    order = [*keys, F.xxhash64(*[F.col(c) for c in df.columns])]
+    place = F.monotonically_increasing_id()
+    placed = (
+        df.repartitionByRange(*order)
+        .sortWithinPartitions(*order)
+        .checkpoint()
+        .withColumns({"_part": F.spark_partition_id(), "_at": place.bitwiseAND(F.lit(_PLACE))})
+    )
+    value = F.col(sum_before[0]) if sum_before else F.lit(0)
+    kind = df.schema[sum_before[0]].dataType if sum_before else "long"
+    zero = F.lit(0).cast(kind)
+    held = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.sum(value).alias("_s"))
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = held.select(
+        "_part",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
+        F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s_before"),
+    )
+    # One row per partition.
+    out = placed.join(F.broadcast(offsets), "_part")
+    if row_number:
+        out = out.withColumn(row_number, (F.col("_n_before") + F.col("_at") + 1).cast("long"))
     if sum_before:
-        value, name = sum_before
-        prior = F.sum(value).over(within.rowsBetween(Window.unboundedPreceding, -1))
-        zero = F.lit(0).cast(value_type)
-        bucket_prior = F.coalesce(F.col("_s_before"), zero)
-        out = out.withColumn(name, (bucket_prior + F.coalesce(prior, zero)).cast(value_type))
-    drop = [_BUCKET, "_n_before", "_s_before"] + [n for n in named if n.startswith("_order_")]
-    return out.drop(*[c for c in drop if c in out.columns])
+        within = Window.partitionBy("_part").orderBy("_at").rowsBetween(Window.unboundedPreceding, -1)
+        prior = F.coalesce(F.sum(value).over(within), zero)
+        out = out.withColumn(sum_before[1], (F.col("_s_before") + prior).cast(kind))
+    return out
 
 
-def with_dense_key(
-    df: DataFrame,
-    order_cols: list[str],
-    key_name: str,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    stats_from: DataFrame | None = None,
-) -> DataFrame:
+def _with_rank(df: DataFrame, keys: list[str], rank: str) -> DataFrame:
+    values = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
+    ranked = _with_place(values, keys, None, ("_rows", "_smaller"))
+    names = [f"_of{k}" for k in keys]
+    # Checkpointed so that the join can split a value that most rows share.
+    ranked = ranked.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], (F.col("_smaller") + 1).alias(rank)).checkpoint()
+    same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
+    return df.join(ranked, same).drop(*names)
+
+
+def with_dense_key(df: DataFrame, order_cols: list[str], key_name: str) -> DataFrame:
     """Add ``key_name`` numbering the rows 1..N by ``order_cols`` ascending."""
-    return in_global_order(df, order_cols, row_number=key_name, rows_per_bucket=rows_per_bucket, stats_from=stats_from)
+    return in_global_order(df, order_cols, row_number=key_name)

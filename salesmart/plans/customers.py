@@ -104,13 +104,13 @@ def build_rfm_scores(t: ShopTables, as_of: date = AS_OF) -> DataFrame:
         cal.days_between(F.lit(as_of), "last_order_date").alias("recency_days"),
         F.col("distinct_orders").alias("frequency"),
         F.col("spend").alias("monetary"),
-    )
+    ).checkpoint()
     n = base.count()
     # Rank 1 + (rows strictly before in ascending order): for recency the order
     # is descending (strictly larger recency counts), so order by its negation.
-    scored = in_global_order(base, [F.negative(F.col("recency_days"))], rank="_r", stats_from=base)
-    scored = in_global_order(scored, ["frequency"], rank="_f", stats_from=base)
-    scored = in_global_order(scored, ["monetary"], rank="_m", stats_from=base)
+    scored = in_global_order(base, [F.negative(F.col("recency_days"))], rank="_r")
+    scored = in_global_order(scored, ["frequency"], rank="_f")
+    scored = in_global_order(scored, ["monetary"], rank="_m")
 
     def score(c: str):
         return (F.lit(1) + F.floor(F.lit(5) * (F.col(c) - 1) / F.lit(max(n, 1)))).cast("int")
@@ -173,10 +173,11 @@ def build_customer_pareto_share(t: ShopTables, share: float = PARETO_SHARE) -> D
         .where(F.col("customer_id").isNotNull())
         .groupBy("customer_id")
         .agg(money_sum("line_total").alias("revenue"))
+        .checkpoint()
     )
     n = buyers.count()
     top_n = math.ceil(share * n)
-    ranked = in_global_order(buyers, [F.negative(F.col("revenue")), "customer_id"], row_number="_rn", stats_from=buyers)
+    ranked = in_global_order(buyers, [F.negative(F.col("revenue")), "customer_id"], row_number="_rn")
     agg = ranked.agg(
         F.count(F.lit(1)).cast("long").alias("buyers"),
         F.coalesce(F.sum(F.when(F.col("_rn") <= top_n, F.col("revenue"))), zero()).cast(MONEY).alias("top_revenue"),
@@ -516,7 +517,7 @@ def build_customer_segment_history(t: ShopTables) -> DataFrame:
         + F.unix_micros("created_at").cast("decimal(38,0)")
     ).cast("decimal(38,0)")
     ordered = in_global_order(
-        heads, [packed, "order_id"], row_number="_rn", sum_before=("amount", "_before"), stats_from=heads
+        heads, [packed, "order_id"], row_number="_rn", sum_before=("amount", "_before")
     )
     start = ordered.groupBy("customer_id").agg(
         F.min("_rn").alias("_first"), F.min_by("_before", "_rn").alias("_start")

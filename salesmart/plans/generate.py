@@ -45,11 +45,11 @@ class ShopShape:
 def draw(seed: int, field: str, n: Column | int, *ids: Column) -> Column:
     """A repeatable integer in [0, n) for the row identified by ``ids``."""
     bound = n if isinstance(n, Column) else F.lit(n)
-    return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), *ids), bound.cast("long")).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), F.lit(field), *ids), bound.cast("long"))
 
 
 def _pick(words: list[str], seed: int, field: str, *ids: Column) -> Column:
-    return F.element_at(F.array(*[F.lit(w) for w in words]), draw(seed, field, len(words), *ids) + 1)
+    return F.element_at(F.array(*[F.lit(w) for w in words]), draw(seed, field, len(words), *ids).cast("int") + 1)
 
 
 def _money(seed: int, field: str, low_cents: int, high_cents: int, *ids: Column) -> Column:
@@ -83,7 +83,7 @@ def generate_shop(
         F.concat(_pick(NAME_STARTS, seed, "last1", row), _pick(NAME_ENDS, seed, "last2", row), F.lit("s")).alias("last_name"),
         F.format_string("customer%d@example.com", row).alias("email"),
         F.concat(_pick(CITY_PARTS, seed, "city1", row), _pick(CITY_ENDS, seed, "city2", row)).alias("city"),
-        F.date_add(F.lit(shape.first_day), draw(seed, "registered", span, row)).alias("registration_date"),
+        F.date_add(F.lit(shape.first_day), draw(seed, "registered", span, row).cast("int")).alias("registration_date"),
         stamp,
     )
 
@@ -106,20 +106,20 @@ def generate_shop(
     orders = ids(shape.orders).select(
         row.alias("order_id"),
         (draw(seed, "buyer", shape.customers, row) + 1).cast("long").alias("customer_id"),
-        F.date_add(F.lit(shape.first_day), draw(seed, "ordered", span, row)).alias("order_date"),
+        F.date_add(F.lit(shape.first_day), draw(seed, "ordered", span, row).cast("int")).alias("order_date"),
         _pick(STATUSES, seed, "status", row).alias("status"),
     )
 
     lines = orders.select(
         "order_id",
-        F.explode(F.sequence(F.lit(1), draw(seed, "lines", 5, F.col("order_id")) + 1)).alias("position"),
+        F.explode(F.sequence(F.lit(1), draw(seed, "lines", 5, F.col("order_id")).cast("int") + 1)).alias("position"),
     )
     key = [F.col("order_id"), F.col("position")]
     lines = lines.select(
         "order_id",
         "position",
         (draw(seed, "product", shape.products, *key) + 1).cast("long").alias("product_id"),
-        (draw(seed, "quantity", 3, *key) + 1).alias("quantity"),
+        (draw(seed, "quantity", 3, *key) + 1).cast("int").alias("quantity"),
         _money(seed, "unit_price", 1000, 20000, *key).alias("unit_price"),
     )
     items = with_dense_key(lines, ["order_id", "position"], "item_id").select(

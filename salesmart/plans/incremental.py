@@ -18,7 +18,7 @@ rule is what makes the final fact independent of the batch boundaries.
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta, timezone
+from datetime import datetime, timezone
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -59,27 +59,17 @@ def committed_batches(spark: SparkSession, root: str) -> set[str]:
 
 
 def commit(spark: SparkSession, root: str, batch: str | list[str]) -> None:
-    """Record batches as committed: one small record per run, named after its last batch."""
+    """Record batches as committed: one small record per run, which never replaces an earlier one."""
     batches = [batch] if isinstance(batch, str) else list(batch)
     now = storage.now_utc()
     record = spark.createDataFrame([(b, now) for b in batches], LOG_SCHEMA)
-    record.coalesce(1).write.mode("overwrite").json(f"{root}/log/{batches[-1].replace(':', '')}")
-
-
-def next_start(batch: str, period: str) -> datetime:
-    """UTC start of the batch after ``batch`` (a batch name is its period's UTC start)."""
-    start = datetime.strptime(batch, "%Y-%m-%dT%H:%M:%S").replace(tzinfo=timezone.utc)
-    if period in ("day", "week", "hour"):
-        return start + {"day": timedelta(days=1), "week": timedelta(weeks=1), "hour": timedelta(hours=1)}[period]
-    months = {"month": 1, "quarter": 3, "year": 12}[period]
-    total = start.year * 12 + start.month - 1 + months
-    return start.replace(year=total // 12, month=total % 12 + 1)
+    record.coalesce(1).write.mode("overwrite").json(f"{root}/log/{storage.new_version(now)}")
 
 
 def arrived_lines(headers: DataFrame, items: DataFrame, period: str, since: datetime | None = None) -> DataFrame:
     """Distinct fact lines with the batch in which each becomes loadable.
 
-    With ``since`` (the start of the first batch not yet committed), only lines
+    With ``since`` (the start of the last committed batch), only lines
     that become loadable from then on are read: lines that arrived since, with
     any header, and older lines whose header arrived since. Both filters are
     bounds on ``created_at`` that reach the Parquet scans, so a nightly run
@@ -100,16 +90,19 @@ def arrived_lines(headers: DataFrame, items: DataFrame, period: str, since: date
 
 
 def resume_point(spark: SparkSession, root: str, period: str) -> datetime | None:
-    """Start of the first batch after the last committed one, or None before the first run."""
+    """Start of the last committed batch, or None before the first run.
+
+    Its period may not have been over when it was loaded, so it is read again.
+    """
     done = committed_batches(spark, root)
-    return next_start(max(done), period) if done else None
+    return datetime.strptime(max(done), "%Y-%m-%dT%H:%M:%S").replace(tzinfo=timezone.utc) if done else None
 
 
 def pending_batches(spark: SparkSession, root: str, candidates: DataFrame) -> list[str]:
-    """Batch names present in ``candidates`` that are not committed, in order (bounded by periods)."""
+    """Batch names present in ``candidates`` from the last committed one on, in order (bounded by periods)."""
     names = [r["batch"] for r in candidates.select("batch").distinct().orderBy("batch").collect()]
     done = committed_batches(spark, root)
-    return [b for b in names if b not in done]
+    return [b for b in names if not done or b >= max(done)]
 
 
 def append_fact_batch(lines: DataFrame, root: str, batch: str | list[str]) -> None:
@@ -133,26 +126,20 @@ def append_fact_batch(lines: DataFrame, root: str, batch: str | list[str]) -> No
 def run_fact_append(
     spark: SparkSession, headers: DataFrame, items: DataFrame, root: str, period: str = BATCH_PERIOD, max_batches: int | None = None
 ) -> int:
-    """Process pending batches in order; return how many were committed in this run.
+    """Process pending batches in order; return how many were committed for the first time.
 
-    Without ``max_batches`` all pending batches are written by one job (one
-    partition each) and then committed in order: the same result as one job
-    per batch, for the cost of one pass when catching up.
+    The last committed batch is written again with what has arrived since, in one
+    job with the batches after it. ``max_batches`` limits how many new ones follow.
     """
+    done = committed_batches(spark, root)
     lines = arrived_lines(headers, items, period, resume_point(spark, root, period))
     pending = pending_batches(spark, root, lines)
-    if max_batches is None and pending:
-        append_fact_batch(lines, root, pending)
-        commit(spark, root, pending)
-        return len(pending)
-    done = 0
-    for batch in pending:
-        if max_batches is not None and done >= max_batches:
-            break
-        append_fact_batch(lines, root, batch)
-        commit(spark, root, batch)
-        done += 1
-    return done
+    new = [b for b in pending if b not in done][:max_batches]
+    batches = [b for b in pending if b in done] + new
+    if batches:
+        append_fact_batch(lines, root, batches)
+        commit(spark, root, batches)
+    return len(new)
 
 
 def read_fact(spark: SparkSession, root: str) -> DataFrame:
@@ -169,65 +156,71 @@ def _customer_batches(headers: DataFrame, period: str, since: datetime | None =
     return heads.withColumn("batch", batch_of(F.col("created_at"), period))
 
 
-def upsert_customer_batch(
-    spark: SparkSession, root: str, heads: DataFrame, batch: str | list[str], previous: str | None
+def upsert_customer_batches(
+    spark: SparkSession, root: str, heads: DataFrame, batches: list[str], previous: str | None, version: str
 ) -> None:
-    """Merge one or more batches of headers into the previous dimension version, writing a new version.
+    """Merge batches of headers into the previous dimension version, writing a new version.
+
+    ``settled_spent`` is what a customer spent before the version's last batch. A
+    later run reads that batch again in full and adds it to the settled sum, so
+    headers that arrive while a batch is open count once.
 
     New customers are numbered after every stored key, ordered by the first
-    merged batch they appear in and then by customer_id, which is the order
-    one-batch-at-a-time merging would give.
+    merged batch they appear in and then by customer_id.
     """
-    batches = [batch] if isinstance(batch, str) else batch
+    spent = lambda amount, name: F.coalesce(F.sum(amount), F.lit(0)).cast(MONEY).alias(name)
     delta = (
         heads.where(F.col("batch").isin(*batches))
         .groupBy("customer_id")
-        .agg(F.sum("total_amount").alias("delta"), F.min("batch").alias("first_batch"))
+        .agg(
+            spent(F.col("total_amount"), "delta"),
+            spent(F.when(F.col("batch") < batches[-1], F.col("total_amount")), "closed"),
+            F.min("batch").alias("first_batch"),
+        )
     )
     if previous is None:
-        stored = spark.createDataFrame([], "customer_id bigint, customer_key bigint, total_spent decimal(18,2)")
+        stored = spark.createDataFrame([], "customer_id bigint, customer_key bigint, settled_spent decimal(18,2)")
     else:
         stored = spark.read.parquet(storage.version_path(root, previous, "dim_customer")).select(
-            "customer_id", "customer_key", "total_spent"
+            "customer_id", "customer_key", "settled_spent"
         )
-    merged = stored.join(delta, "customer_id", "full_outer").withColumn(
-        "total_spent", (F.coalesce("total_spent", F.lit(0)) + F.coalesce("delta", F.lit(0))).cast(MONEY)
+    settled = F.coalesce("settled_spent", F.lit(0))
+    merged = stored.join(delta, "customer_id", "full_outer").select(
+        "customer_id",
+        "customer_key",
+        "first_batch",
+        (settled + F.coalesce("delta", F.lit(0))).cast(MONEY).alias("total_spent"),
+        (settled + F.coalesce("closed", F.lit(0))).cast(MONEY).alias("settled_spent"),
     )
+    columns = ["customer_id", "customer_key", "total_spent", "settled_spent"]
     known = merged.where(F.col("customer_key").isNotNull())
     new = merged.where(F.col("customer_key").isNull()).drop("customer_key")
     top_key = stored.select(F.coalesce(F.max("customer_key"), F.lit(0)).cast("long")).scalar()
-    new = new.withColumn("_first", F.unix_micros(F.to_timestamp("first_batch")))
-    numbered = in_global_order(new, ["_first", "customer_id"], row_number="_n").withColumn(
+    numbered = in_global_order(new, ["first_batch", "customer_id"], row_number="_n").withColumn(
         "customer_key", (top_key + F.col("_n")).cast("long")
     )
-    dim = known.select("customer_id", "customer_key", "total_spent").unionByName(
-        numbered.select("customer_id", "customer_key", "total_spent")
-    ).withColumn("customer_segment", spend_segment("total_spent"))
-    dim.write.mode("overwrite").parquet(storage.version_path(root, batches[-1].replace(":", ""), "dim_customer"))
+    dim = known.select(*columns).unionByName(numbered.select(*columns))
+    dim.withColumn("customer_segment", spend_segment("total_spent")).write.mode("overwrite").parquet(
+        storage.version_path(root, version, "dim_customer")
+    )
 
 
 def run_customer_upsert(
     spark: SparkSession, headers: DataFrame, root: str, period: str = BATCH_PERIOD, max_batches: int | None = None
 ) -> int:
+    """Merge pending batches into the dimension; return how many were committed for the first time."""
+    done = committed_batches(spark, root)
     heads = _customer_batches(headers, period, resume_point(spark, root, period))
-    done_batches = sorted(committed_batches(spark, root))
-    previous = done_batches[-1].replace(":", "") if done_batches else None
     pending = pending_batches(spark, root, heads)
-    if max_batches is None and pending:
-        upsert_customer_batch(spark, root, heads, pending, previous)
-        storage.publish(spark, root, pending[-1].replace(":", ""), ["dim_customer"], storage.now_utc())
-        commit(spark, root, pending)
-        return len(pending)
-    done = 0
-    for batch in pending:
-        if max_batches is not None and done >= max_batches:
-            break
-        upsert_customer_batch(spark, root, heads, batch, previous)
-        storage.publish(spark, root, batch.replace(":", ""), ["dim_customer"], storage.now_utc())
-        commit(spark, root, batch)
-        previous = batch.replace(":", "")
-        done += 1
-    return done
+    new = [b for b in pending if b not in done][:max_batches]
+    batches = [b for b in pending if b in done] + new
+    if batches:
+        now = storage.now_utc()
+        version = f"{batches[-1].replace(':', '')}-{storage.new_version(now)}"
+        upsert_customer_batches(spark, root, heads, batches, storage.current_version(spark, root), version)
+        storage.publish(spark, root, version, ["dim_customer"], now)
+        commit(spark, root, batches)
+    return len(new)
 
 
 def read_customer_dim(spark: SparkSession, root: str) -> DataFrame:

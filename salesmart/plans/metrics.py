@@ -234,7 +234,8 @@ QUARTER_YEAR = 2025
 
 
 def build_category_quarter_pivot(t: ShopTables, year: int = QUARTER_YEAR) -> DataFrame:
-    headers = t.headers.where(F.year("order_date") == year)
+    # A range, unlike year(order_date), reaches the Parquet scan.
+    headers = t.headers.where(F.col("order_date").between(date(year, 1, 1), date(year, 12, 31)))
     lines = fact_lines(headers, t.items).withColumn("quarter", F.quarter("order_date"))
     agg = _per_product_then_category(lines, t.products, ["quarter"], {"revenue": "line_total"})
     pivot = agg.groupBy("category").pivot("quarter", [1, 2, 3, 4]).agg(F.first("revenue"))

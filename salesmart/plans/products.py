@@ -31,6 +31,7 @@ def build_product_abc_class(t: ShopTables) -> DataFrame:
         .where(F.col("product_id").isNotNull())
         .groupBy("product_id")
         .agg(money_sum("line_total").alias("revenue"))
+        .checkpoint()
     )
     ranked = in_global_order(
         per_product, [F.negative(F.col("revenue")), "product_id"], row_number="rank", sum_before=("revenue", "_prior")
@@ -51,7 +52,7 @@ def build_unsold_products(t: ShopTables) -> DataFrame:
     sold = t.items.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull()).join(
         t.headers.select("order_id"), "order_id", "left_semi"
     )
-    return t.products.join(sold.select("product_id"), "product_id", "left_anti").select(
+    return t.products.join(sold.select("product_id").distinct(), "product_id", "left_anti").select(
         "product_id", "product_name", "category", "price"
     )
 

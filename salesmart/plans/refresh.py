@@ -16,6 +16,7 @@ task or a rerun never duplicates rows.
 
 from __future__ import annotations
 
+import logging
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from functools import reduce
@@ -41,6 +42,8 @@ from salesmart.sources import storage
 from salesmart.sources.schemas import SOURCE_KEYS, SOURCE_SCHEMAS, STRING_LIMITS, WAREHOUSE_SCHEMAS
 from salesmart.sources.shop import ShopTables, read_shop
 
+logger = logging.getLogger(__name__)
+
 SOURCE_ORDER = list(SOURCE_SCHEMAS)  # parents before children
 WAREHOUSE_ORDER = list(WAREHOUSE_SCHEMAS)  # dimensions before the fact
 UNDATED_LINES = "quarantine_undated_lines"
@@ -189,8 +192,14 @@ def csv_schema(df: DataFrame) -> T.StructType:
     return csv_ready(df).schema
 
 
+# Reading back tells empty text (quoted) from NULL (an empty field), and a value may hold line breaks.
+CSV_READ_OPTIONS = CSV_OPTIONS | {"multiLine": "true", "nullValue": "\u0000", "emptyValue": ""}
+# Files with line breaks inside values are read by one task each, so their size is bounded.
+CSV_ROWS_PER_FILE = 1_000_000
+
+
 def read_csv_export(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    return spark.read.options(**CSV_OPTIONS).schema(schema).csv(path)
+    return spark.read.options(**CSV_READ_OPTIONS).schema(schema).csv(path)
 
 
 def export_csv(spark: SparkSession, warehouse_root: str, export_root: str) -> DataFrame:
@@ -202,7 +211,7 @@ def export_csv(spark: SparkSession, warehouse_root: str, export_root: str) -> Da
     for name in WAREHOUSE_ORDER:
         table = spark.read.parquet(storage.version_path(warehouse_root, version, name))
         out = f"{export_root}/{name}"
-        csv_ready(table).write.mode("overwrite").options(**CSV_OPTIONS).csv(out)
+        csv_ready(table).write.mode("overwrite").options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(out)
         back = read_csv_export(spark, out, csv_schema(table))
         parts.append(
             back.agg(F.count(F.lit(1)).cast("long").alias("rows_exported")).select(
@@ -224,6 +233,7 @@ def end_to_end(spark: SparkSession, source_dir: str, root: str, load_ts: datetim
         try:
             written = action()
         except Exception:  # a failed stage ends the run with its status
+            logger.exception("stage %s failed", stage)
             results.append((stage, "failed", 0))
             return False
         results.append((stage, "succeeded", int(written)))
@@ -273,10 +283,9 @@ def warehouse_build(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def warehouse_csv_export(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Export the published star as CSV folders, building it first when none is published."""
+    """Build the star from the current extracts, publish it and export it as CSV folders."""
     warehouse_root = storage.job_root(spark, "warehouse", source_dir)
-    if storage.current_version(spark, warehouse_root) is None:
-        build_warehouse(spark, read_shop(spark, source_dir), warehouse_root)
+    build_warehouse(spark, read_shop(spark, source_dir), warehouse_root)
     return export_csv(spark, warehouse_root, storage.job_root(spark, "csv_export", source_dir))
 
 
@@ -345,8 +354,7 @@ JOIN {prefix}dim_date d ON d.date_key = f.date_key
 def warehouse_sql(spark: SparkSession, source_dir: str) -> DataFrame:
     """Headline figures computed with Spark SQL over the published star's tables by name."""
     root = storage.job_root(spark, "warehouse", source_dir)
-    if storage.current_version(spark, root) is None:
-        build_warehouse(spark, read_shop(spark, source_dir), root)
+    build_warehouse(spark, read_shop(spark, source_dir), root)
     prefix = f"salesmart_{storage.source_digest(source_dir)}_"
     register_warehouse_views(spark, root, prefix)
     return spark.sql(STAR_KPIS_SPARK_SQL.format(prefix=prefix))
@@ -376,8 +384,7 @@ def csv_roundtrip_check(spark: SparkSession, warehouse_root: str, export_root: s
 def csv_roundtrip(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the published star as CSV and count the rows that do not read back unchanged."""
     warehouse_root = storage.job_root(spark, "warehouse", source_dir)
-    if storage.current_version(spark, warehouse_root) is None:
-        build_warehouse(spark, read_shop(spark, source_dir), warehouse_root)
+    build_warehouse(spark, read_shop(spark, source_dir), warehouse_root)
     export_root = storage.job_root(spark, "csv_export", source_dir)
     export_csv(spark, warehouse_root, export_root)
     return csv_roundtrip_check(spark, warehouse_root, export_root)

@@ -36,12 +36,13 @@ def build_dim_customer(t: ShopTables, **thresholds) -> DataFrame:
         t.headers.where(F.col("customer_id").isNotNull())
         .join(t.items.where(F.col("order_id").isNotNull()).select("order_id"), "order_id", "left_semi")
         .select("customer_id")
+        .distinct()
     )
     attrs = t.customers.join(with_lines, "customer_id", "left_semi").select(
         "customer_id", full_name().alias("customer_name"), "city"
     )
     dim = spend.join(attrs, "customer_id", "left")
-    keyed = with_dense_key(dim, ["customer_id"], "customer_key", stats_from=spend.select("customer_id"))
+    keyed = with_dense_key(dim, ["customer_id"], "customer_key")
     return conform(keyed, DIM_CUSTOMER)
 
 
@@ -100,11 +101,8 @@ def build_star(t: ShopTables, dim_customer: DataFrame | None = None, dim_product
         "product_id", F.col("product_id").alias("dim_product_id"), "product_key",
         "product_name", "category", "price",
     )
-    # The key's bucket sizes come from the bare lines, not from the joined star.
-    bare = fact_lines(t.headers, t.items, item_cols=["item_id"], header_cols=["order_id"])
-    star = with_dense_key(
-        lines.join(product, "product_id", "left"), ["order_id", "item_id"], "sales_key", stats_from=bare.select("order_id")
-    )
+    # Numbered before the product attributes join, so that fewer columns are sorted.
+    star = with_dense_key(lines, ["order_id", "item_id"], "sales_key").join(product, "product_id", "left")
     return star.select(
         "sales_key", "order_id", "item_id", "quantity", F.col("unit_price").alias("amount"),
         "line_total", "profit", "customer_key", "customer_id", "customer_name", "city",

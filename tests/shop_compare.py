@@ -1,4 +1,4 @@
-"""DuckDB comparison helpers (a copy of the library tests' helpers)."""
+"""Test-data paths and a comparison of Spark results with DuckDB."""
 
 from __future__ import annotations
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_same, data_dir, duck, odd_dir
+from shop_compare import assert_same, data_dir, duck, odd_dir
 from salesmart.plans import customers, products
 
 CASES = [

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_dir, duck, odd_dir
+from shop_compare import data_dir, duck, odd_dir
 from salesmart.plans import approx
 
 PLACES = ["sf0.001", "sf0.01", "odd"]

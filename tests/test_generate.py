@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from shop_compare import data_dir
 from salesmart.plans import generate, quality
 from salesmart.sources.shop import read_shop
 

@@ -2,22 +2,20 @@
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from salesmart.operators.global_order import in_global_order
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000, 97, 13])
-def test_matches_one_window(spark, rows_per_bucket):
+def test_matches_one_window(spark):
     # made-up values with many ties and a heavy tail, to exercise bucket edges
     df = spark.range(0, 2000).select(
         F.col("id"),
         (F.pmod(F.xxhash64("id"), F.lit(50)) * F.when(F.col("id") % 97 == 0, 1000).otherwise(1)).alias("v"),
     )
     got = in_global_order(
-        df, [F.negative(F.col("v")), "id"], row_number="rn", rank="rk", sum_before=("v", "before"), rows_per_bucket=rows_per_bucket
+        df, [F.negative(F.col("v")), "id"], row_number="rn", rank="rk", sum_before=("v", "before")
     )
     w = Window.orderBy(F.desc("v"), "id")
     want = df.select(
@@ -30,20 +28,16 @@ def test_matches_one_window(spark, rows_per_bucket):
     assert got.count() == want.count()
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000, 50])
-def test_ties_share_a_rank_across_buckets(spark, rows_per_bucket):
+def test_ties_share_a_rank_across_buckets(spark):
     df = spark.range(0, 600).select("id", (F.col("id") % 7).alias("v"))
-    got = in_global_order(df, ["v"], rank="rk", rows_per_bucket=rows_per_bucket)
+    got = in_global_order(df, ["v"], rank="rk")
     want = df.select("id", "v", F.rank().over(Window.orderBy("v")).cast("long").alias("rk"))
     assert got.select("id", "v", "rk").exceptAll(want).count() == 0
 
 
-@pytest.mark.parametrize("rows_per_bucket", [10_000, 37])
-def test_statistics_from_a_cheaper_plan(spark, rows_per_bucket):
-    base = spark.range(0, 900).select(F.col("id"), (F.col("id") * 7 % 13).alias("g"))
-    # the "expensive" plan: the same rows after a self-join on a unique key
-    wide = base.join(base.select("id", F.col("g").alias("g2")), "id")
-    got = in_global_order(wide, [F.negative(F.col("g")), "id"], row_number="rn", stats_from=base, rows_per_bucket=rows_per_bucket)
-    want = wide.select("id", F.row_number().over(Window.orderBy(F.desc("g"), "id")).cast("long").alias("rn"))
-    assert got.select("id", "rn").exceptAll(want).count() == 0
-    assert got.count() == 900
+def test_keys_are_dense_when_most_rows_agree(spark):
+    df = spark.range(0, 3000, numPartitions=6).select(F.when(F.col("id") % 10 > 0, 7).otherwise(F.col("id")).alias("v"), F.lit("x").alias("t"))
+    got = in_global_order(df, ["v"], row_number="rn", rank="rk")
+    assert sorted(r["rn"] for r in got.collect()) == list(range(1, 3001))
+    want = df.select("v", F.rank().over(Window.orderBy("v")).cast("long").alias("rk"))
+    assert got.select("v", "rk").exceptAll(want).count() == 0

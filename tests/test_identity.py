@@ -5,7 +5,7 @@ from __future__ import annotations
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import data_dir, odd_dir
+from shop_compare import data_dir, odd_dir
 from salesmart.operators.components import connected_components
 from salesmart.plans import customers
 

@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, odd_dir
+from shop_compare import assert_same, duck, odd_dir
 from salesmart.plans import incremental
 from salesmart.plans.enrich import CUSTOMER_SEGMENTS_SQL
 from salesmart.sources.shop import read_shop
@@ -28,6 +28,24 @@ def test_fact_append_resumes_without_loss_or_repeats(spark):
     assert incremental.run_fact_append(spark, t.headers, t.items, root) == 0
 
 
+def test_runs_inside_a_month_lose_and_repeat_nothing(spark):
+    t = read_shop(spark, odd_dir())
+    fact, dim = tempfile.mkdtemp(prefix="salesmart-inc-"), tempfile.mkdtemp(prefix="salesmart-ups-")
+    keys: dict[int, int] = {}
+    for day in ("2025-06-10", "2025-06-20", "2027-01-01"):
+        arrived = F.col("created_at") < F.lit(day).cast("timestamp")
+        incremental.run_fact_append(spark, t.headers.where(arrived), t.items.where(arrived), fact)
+        incremental.run_customer_upsert(spark, t.headers.where(arrived), dim)
+        now = {r["customer_id"]: r["customer_key"] for r in incremental.read_customer_dim(spark, dim).collect()}
+        assert keys.items() <= now.items()
+        keys = now
+    assert_same(incremental.read_fact(spark, fact), duck(odd_dir()), incremental.INCREMENTAL_FACT_APPEND_SQL)
+    got = incremental.read_customer_dim(spark, dim).select(
+        "customer_id", F.col("total_spent").alias("total_amount"), "customer_segment"
+    )
+    assert_same(got, duck(odd_dir()), CUSTOMER_SEGMENTS_SQL)
+
+
 def test_fact_append_is_independent_of_batch_boundaries(spark):
     t = read_shop(spark, odd_dir())
     weekly = tempfile.mkdtemp(prefix="salesmart-inc-")

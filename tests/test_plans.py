@@ -8,7 +8,7 @@ import io
 
 import pytest
 
-from conftest import data_dir
+from shop_compare import data_dir
 from salesmart.plans import customers, enrich, metrics, products, quality, warehouse
 
 JOBS = [

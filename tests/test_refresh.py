@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import assert_same, data_dir, duck, odd_dir
+from shop_compare import assert_same, data_dir, duck, odd_dir
 from salesmart.plans import quality, refresh, warehouse
 from salesmart.sources import storage
 from salesmart.sources.schemas import SOURCE_SCHEMAS
@@ -105,7 +105,7 @@ def _odd_shop(spark) -> ShopTables:
         SOURCE_SCHEMAS["customers"],
     )
     products = spark.createDataFrame(
-        [(10, "Mug, large", " garden ", Decimal("9.99"), ts), (20, 'Say "hi"', None, None, ts)],
+        [(10, "Mug, large", " garden ", Decimal("9.99"), ts), (30, "", "two\nlines, \"quoted\"", None, ts), (20, 'Say "hi"', None, None, ts)],
         SOURCE_SCHEMAS["products"],
     )
     headers = spark.createDataFrame(

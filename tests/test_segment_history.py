@@ -7,7 +7,7 @@ from decimal import Decimal
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same, data_dir, duck, odd_dir
+from shop_compare import assert_same, data_dir, duck, odd_dir
 from salesmart.plans import customers
 from salesmart.plans.enrich import CUSTOMER_SEGMENTS_SQL
 
@@ -45,16 +45,6 @@ def test_versions_match_a_replay(spark, where):
     assert got.where("is_current AND valid_to IS NOT NULL").count() == 0
 
 
-def test_split_buckets_give_the_same_versions(spark, monkeypatch):
-    from salesmart.operators import global_order
-
-    source = odd_dir()
-    whole = customers.customer_segment_history(spark, source).collect()
-    monkeypatch.setattr(global_order, "ROWS_PER_BUCKET", 500)
-    split = customers.customer_segment_history(spark, source).collect()
-    assert sorted(map(tuple, whole)) == sorted(map(tuple, split))
-
-
 def test_current_segment_equals_the_batch_segment(spark):
     source = data_dir("sf0.001")
     current = customers.customer_segment_history(spark, source).where("is_current").select(

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from conftest import assert_same, duck, odd_dir
+from shop_compare import assert_same, duck, odd_dir
 from salesmart.sources.shop import read_source
 from salesmart.streaming import jobs
 
