@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from salesmart.functions.money import line_total
 from salesmart.functions.text import text_key
 from salesmart.operators.global_order import with_dense_key
+from salesmart.plans.refresh import SOURCE_ORDER
+from salesmart.sources import storage
 from salesmart.sources.schemas import CUSTOMERS, MONEY, ORDER_HEADERS, ORDER_ITEMS, PRODUCTS, conform
 from salesmart.sources.shop import ShopTables, read_shop
 
@@ -40,6 +42,8 @@ class ShopShape:
     orders: int
     first_day: date
     last_day: date
+    # First day on which accounts were opened; the first order day if not given.
+    registered_from: date | None = None
 
 
 def draw(seed: int, field: str, n: Column | int, *ids: Column) -> Column:
@@ -72,6 +76,7 @@ def generate_shop(
     loaded_at = loaded_at or datetime(shape.last_day.year, shape.last_day.month, shape.last_day.day, tzinfo=timezone.utc)
     stamp = F.lit(loaded_at).cast("timestamp").alias("created_at")
     span = (shape.last_day - shape.first_day).days + 1
+    opened = shape.registered_from or shape.first_day
 
     def ids(n: int) -> DataFrame:
         return spark.range(1, n + 1, numPartitions=partitions).withColumnRenamed("id", "row_id")
@@ -83,7 +88,7 @@ def generate_shop(
         F.concat(_pick(NAME_STARTS, seed, "last1", row), _pick(NAME_ENDS, seed, "last2", row), F.lit("s")).alias("last_name"),
         F.format_string("customer%d@example.com", row).alias("email"),
         F.concat(_pick(CITY_PARTS, seed, "city1", row), _pick(CITY_ENDS, seed, "city2", row)).alias("city"),
-        F.date_add(F.lit(shape.first_day), draw(seed, "registered", span, row).cast("int")).alias("registration_date"),
+        F.date_add(F.lit(opened), draw(seed, "registered", (shape.last_day - opened).days + 1, row).cast("int")).alias("registration_date"),
         stamp,
     )
 
@@ -164,3 +169,48 @@ def shop_data_generation(spark: SparkSession, source_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+STORE_CATEGORIES = ["Electronics", "Clothing", "Books", "Home & Kitchen", "Sports", "Beauty"]
+
+
+def store_shop(spark: SparkSession, shop: ShopTables, root: str) -> dict[str, int]:
+    """Store a shop's four tables, parents first, as the current version; return the stored rows per table."""
+    now = storage.now_utc()
+    version = storage.new_version(now)
+    tables = shop.as_dict()
+    storage.write_version(root, version, tables, SOURCE_ORDER)
+    storage.publish(spark, root, version, SOURCE_ORDER, now)
+    return {name: storage.read_current(spark, root, name).count() for name in SOURCE_ORDER}
+
+
+def generated_shop_store(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Generate and store a shop with as many accounts, products and orders as the given one; its stored order lines."""
+    given = read_shop(spark, source_dir)
+    shape = ShopShape(
+        customers=given.customers.count(),
+        products=given.products.count(),
+        orders=given.headers.count(),
+        first_day=date(2025, 1, 1),
+        last_day=date(2026, 1, 1),
+        registered_from=date(2024, 1, 1),
+    )
+    categories = spark.createDataFrame([(c,) for c in STORE_CATEGORIES], "category string")
+    root = storage.job_root(spark, "generated_shop", source_dir)
+    stored = store_shop(spark, generate_shop(spark, shape, categories), root)
+    expected = {"customers": shape.customers, "products": shape.products, "order_headers": shape.orders}
+    if expected.items() - stored.items():
+        raise ValueError(f"rows to store: {expected}; stored: {stored}")
+    customers, products, headers, items = (
+        storage.read_current(spark, root, n) for n in ("customers", "products", "order_headers", "order_items")
+    )
+    heads = headers.join(customers.select("customer_id", "registration_date"), "customer_id")
+    return (
+        items.drop("created_at")
+        .join(heads.drop("created_at"), "order_id")
+        .join(products.drop("created_at"), "product_id")
+        .select(
+            "item_id", "order_id", "customer_id", "registration_date", "order_date", "status", "total_amount",
+            "product_id", "product_name", "category", "price", "quantity", "unit_price",
+        )
+    )
