@@ -193,8 +193,8 @@ def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
         pages.select(host.alias("_host"), vote(html).alias("v"))
         .groupBy("_host", "v.path")
         .agg(F.sum("v.score").alias("votes"))
-        .where(F.col("path").isNotNull())
     )
+    # Pages without text vote for no path, with nothing. Filtering them out here would parse every page twice.
     winners = votes.groupBy("_host").agg(F.min_by("path", F.struct(-F.col("votes"), "path")).alias("_path")).checkpoint()
     rows = pages.select(F.struct("*").alias("row"), host.alias("_host"), html.alias("_html"))
     return join_lookup(rows, winners, ["_host"], "left").select("row.*", read("_html", "_path").alias(column))
