@@ -1,20 +1,13 @@
-"""Bounded-memory summaries: distinct counts, quantiles and heavy hitters.
+"""Bounded-memory summaries: distinct counts and quantiles.
 
 * Distinct counts use Spark's HLL sketch aggregate. Small groups stay in the
   sketch's exact coupon mode, large ones have a relative standard error of
   about 1.04 / sqrt(2^lg_k).
 * Quantiles use ``percentile_approx`` (rank error 1 / accuracy).
-* Heavy hitters use mergeable Misra-Gries summaries: each task folds its
-  Arrow batches into at most ``k`` counters, the summaries of all tasks are
-  summed by a grouped aggregate. Every estimate is at most ``n / (k + 1)``
-  below the true count and never above it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -33,44 +26,3 @@ def quantiles(df: DataFrame, col: str, probs: list[float], accuracy: int = 10_00
     return agg.select(
         F.explode(F.arrays_zip(F.array(*[F.lit(float(p)) for p in probs]).alias("quantile"), F.col("values").alias("value"))).alias("q")
     ).select(F.col("q.quantile").alias("quantile"), F.col("q.value").alias("value"))
-
-
-def _misra_gries(column: str, k: int):
-    def fold(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            values = batch[column]
-            seen += len(values)
-            counters = counters.add(values.value_counts(), fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        yield pd.DataFrame(
-            {
-                "item": pd.array(list(counters.index), dtype="Int64"),
-                "count": counters.to_numpy(dtype="int64"),
-                "seen": 0,
-            }
-        )
-        yield pd.DataFrame({"item": pd.array([None], dtype="Int64"), "count": [0], "seen": [seen]})
-
-    return fold
-
-
-def heavy_hitters(df: DataFrame, column: str, k: int = 1000) -> DataFrame:
-    """Misra-Gries counters of a bigint column: item, count_lower, total.
-
-    ``count_lower`` is at most ``total / (k + 1)`` below each item's true count;
-    items missing from the result occur at most ``total / (k + 1)`` times.
-    """
-    summaries = df.select(column).where(F.col(column).isNotNull()).mapInPandas(
-        _misra_gries(column, k), "item bigint, count bigint, seen bigint"
-    )
-    total = summaries.select(F.sum("seen")).scalar()
-    return (
-        summaries.where(F.col("item").isNotNull())
-        .groupBy("item")
-        .agg(F.sum("count").alias("count_lower"))
-        .withColumn("total", total)
-    )

@@ -6,7 +6,7 @@
 * ``approx_order_value_quantiles`` - median, 90th and 99th percentile of
   stated order totals within a 1% rank error (run at 0.01%)
 * ``approx_top_products`` - products on at least 1% of lines, with counts
-  within 0.5% of all lines (Misra-Gries, 1000 counters: error at most 0.1%)
+  within 0.5% of all lines (Spark's top-k sketch, tracking up to 10,000 products)
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
-from salesmart.operators.sketches import distinct_estimate, heavy_hitters, quantiles
+from salesmart.operators.sketches import distinct_estimate, quantiles
 from salesmart.sources.shop import ShopTables, read_shop
 
 QUANTILES = [0.5, 0.9, 0.99]
 TOP_SHARE = 0.01
-COUNTERS = 1000
+COUNTERS = 10_000
 
 
 def build_approx_distinct_buyers_month(t: ShopTables) -> DataFrame:
@@ -34,15 +34,14 @@ def build_approx_order_value_quantiles(t: ShopTables) -> DataFrame:
     return quantiles(t.headers.where(F.col("total_amount").isNotNull()), "total_amount", QUANTILES)
 
 
-def build_approx_top_products(t: ShopTables, share: float = TOP_SHARE, k: int = COUNTERS) -> DataFrame:
+def build_approx_top_products(t: ShopTables, share: float = TOP_SHARE) -> DataFrame:
     lines = t.items.where(F.col("product_id").isNotNull()).select("item_id", "product_id").distinct()
-    counts = heavy_hitters(lines, "product_id", k)
-    # Estimates are low by at most total / (k + 1): report everything that could
-    # reach the share, and centre each estimate in its error interval.
-    slack = F.col("total") / F.lit(k + 1)
-    return counts.where(F.col("count_lower") >= F.lit(share) * F.col("total") - slack).select(
-        F.col("item").alias("product_id"),
-        (F.col("count_lower") + slack / 2).cast("double").alias("lines_estimate"),
+    # At most 2 / share products can be on half the share of lines or more.
+    top = F.expr(f"approx_top_k(product_id, {int(2 / share)}, {COUNTERS})")
+    counts = lines.agg(top.alias("top"), F.count(F.lit(1)).alias("total")).select("total", F.inline("top"))
+    # Estimates are off by far less than a quarter of the share, so this limit separates the two.
+    return counts.where(F.col("count") >= F.lit(0.75 * share) * F.col("total")).select(
+        F.col("item").alias("product_id"), F.col("count").cast("double").alias("lines_estimate")
     )
 
 
