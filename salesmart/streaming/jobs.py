@@ -5,14 +5,17 @@ each new file is picked up once, in arrival order, and progress lives in the
 query's checkpoint under ``spark.checkpoint.dir``. Every sink is exactly-once:
 
 * the parquet file sink commits files through its own log;
-* ``foreachBatch`` sinks write only outputs keyed by the micro-batch id
-  (partition overwrite, or a new table version published after the write),
-  so a micro-batch replayed after a failure rewrites the same rows.
+* ``foreachBatch`` sinks write only folders named by the micro-batch id, so a
+  micro-batch replayed after a failure rewrites its own rows and no others.
+
+Tables that a stream updates are stored as changes: each micro-batch writes the
+rows that it changed, and readers take the newest row of each key. Every
+``FULL_EVERY``-th micro-batch writes the whole table, where reading starts.
 
 Jobs:
 
 * ``start_line_dedup``        - store each order line once (state: seen item ids)
-* ``start_daily_revenue``     - daily revenue, lines and orders, headers as lookup
+* ``start_daily_revenue``     - daily revenue, lines and orders; lines wait for their header
 * ``start_daily_orders_cutoff`` - daily order counts, headers counted only when on time
 * ``start_customer_segments`` - running spend and segment per customer (state: sums)
 
@@ -23,10 +26,11 @@ provider (``spark.sql.streaming.stateStore.providerClass``).
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.money import line_total, money_sum
@@ -38,6 +42,10 @@ from salesmart.sources.shop import read_source, source_path
 ON_TIME_DAYS = 4
 UNTIL_DONE = {"availableNow": True}
 
+# Micro-batches from one full version of a table to the next.
+FULL_EVERY = 20
+TABLE_KEYS = {"daily_revenue": "order_date", "daily_orders": "order_date", "customer_segments": "customer_id"}
+
 
 def stream_extract(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A file stream over one extract: a folder of Parquet files or a single file."""
@@ -62,31 +70,30 @@ def unique_lines(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("item_id").isNotNull()).dropDuplicates(["item_id"])
 
 
-# --------------------------------------------------------------------------- versioned tables
-
-def _previous_version(spark: SparkSession, root: str, batch_id: int) -> str | None:
-    """The newest published version strictly older than ``batch_id``."""
-    try:
-        markers = spark.read.schema(storage.MARKER_SCHEMA).json(f"{root}/published/*")
-        row = markers.where(F.col("version") < F.lit(_version(batch_id))).agg(F.max("version")).first()
-    except AnalysisException:
-        return None
-    return row[0] if row else None
-
+# --------------------------------------------------------------------------- tables stored as changes
 
 def _version(batch_id: int) -> str:
     return f"{batch_id:012d}"
 
 
-def _replace_rows(spark: SparkSession, root: str, table: str, batch_id: int, fresh: DataFrame, key: str) -> None:
-    """New version of ``table``: previous rows whose key is not in ``fresh``, plus ``fresh``."""
-    previous = _previous_version(spark, root, batch_id)
-    if previous is None:
-        merged = fresh
-    else:
-        old = spark.read.parquet(storage.version_path(root, previous, table))
-        merged = old.join(fresh.select(key), key, "left_anti").unionByName(fresh)
-    merged.write.mode("overwrite").parquet(storage.version_path(root, _version(batch_id), table))
+def _newest_rows(changes: DataFrame, table: str) -> DataFrame:
+    """The row of each key with the highest ``batch_id``."""
+    return changes.groupBy(TABLE_KEYS[table]).agg(F.max_by(F.struct("*"), "batch_id").alias("row")).select("row.*")
+
+
+def _table_after(spark: SparkSession, root: str, table: str, batch_id: int) -> DataFrame:
+    """``table`` as it was after a micro-batch, with the ``batch_id`` that last changed each row."""
+    full = batch_id - batch_id % FULL_EVERY
+    paths = [storage.version_path(root, _version(b), table) for b in range(full, batch_id + 1)]
+    return _newest_rows(spark.read.parquet(*paths), table)
+
+
+def _store_changes(spark: SparkSession, root: str, table: str, batch_id: int, fresh: DataFrame) -> None:
+    """Store the rows that a micro-batch changed. Every micro-batch must call this, also without any rows."""
+    changes = fresh.withColumn("batch_id", F.lit(batch_id).cast("long"))
+    if batch_id > 0 and batch_id % FULL_EVERY == 0:
+        changes = _newest_rows(changes.unionByName(_table_after(spark, root, table, batch_id - 1)), table)
+    changes.write.mode("overwrite").parquet(storage.version_path(root, _version(batch_id), table))
     storage.publish(spark, root, _version(batch_id), [table], storage.now_utc())
 
 
@@ -106,40 +113,56 @@ def start_line_dedup(lines: DataFrame, target: str, checkpoint: str, trigger: di
     )
 
 
-def start_daily_revenue(lines: DataFrame, headers: DataFrame, root: str, checkpoint: str, trigger: dict = UNTIL_DONE) -> StreamingQuery:
+def start_daily_revenue(
+    lines: DataFrame,
+    headers: DataFrame,
+    read_headers: Callable[[], DataFrame],
+    root: str,
+    checkpoint: str,
+    trigger: dict = UNTIL_DONE,
+) -> StreamingQuery:
     """Keep ``daily_revenue`` (order_date, revenue, lines, orders) up to date as lines arrive.
 
-    Lines are deduplicated in the state store and joined to the static
-    headers. Each micro-batch stores its new lines (partitioned by order month
-    and batch) and recomputes only the days it touched, reading only the
-    months it touched, so a late line updates its own day.
+    ``read_headers`` reads all headers there are at that moment. ``headers`` is the
+    stream of the same headers: its arrivals start a micro-batch, so that a line
+    whose header comes later is counted then, even if no further line arrives.
+
+    Each micro-batch stores its new lines by order month; lines without a dated header
+    have no month, and the next micro-batch takes them up again. Only the days that
+    gained lines are computed anew, from the months they lie in.
     """
-    dated = headers.where(F.col("order_date").isNotNull()).select("order_id", "order_date")
-    fact = (
+    new_lines = (
         unique_lines(lines)
         .where(F.col("order_id").isNotNull())
-        .join(dated, "order_id")
-        .select("item_id", "order_id", "order_date", line_total().alias("line_total"))
+        .select("item_id", "order_id", line_total().alias("line_total"))
     )
+    arrivals = new_lines.unionByName(headers.select("order_id"), allowMissingColumns=True)
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = batch.withColumns({"order_month": F.trunc("order_date", "month"), "batch_id": F.lit(batch_id)})
+        added = [("order_date", T.DateType()), ("batch_id", T.LongType()), ("order_month", T.DateType())]
+        schema = T.StructType([*batch.schema.fields, *[T.StructField(*a) for a in added]])
+        stored = spark.read.schema(schema).option("basePath", f"{root}/lines")
+        folder = f"{root}/lines/batch_id="
+
+        undated = batch.where(F.col("item_id").isNotNull())
+        if batch_id > 0:
+            waiting = stored.parquet(f"{folder}{batch_id - 1}").where(F.col("order_month").isNull())
+            undated = undated.unionByName(waiting.select(*batch.columns))
+        dates = read_headers().where(F.col("order_date").isNotNull()).select("order_id", "order_date")
         (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("order_month", "batch_id")
-            .parquet(f"{root}/lines")
+            undated.join(dates, "order_id", "left")
+            .withColumn("order_month", F.trunc("order_date", "month"))
+            .write.mode("overwrite")
+            .partitionBy("order_month")
+            .parquet(f"{folder}{batch_id}")
         )
-        months = [r[0] for r in rows.select("order_month").distinct().collect()]  # at most one per month
-        if not months:
-            return
-        stored = spark.read.parquet(f"{root}/lines").where(
-            F.col("order_month").isin(*months) & (F.col("batch_id") <= batch_id)
-        )
-        touched = batch.select("order_date").distinct()
+        gained = stored.parquet(f"{folder}{batch_id}").where(F.col("order_month").isNotNull())
+        months = [r[0] for r in gained.select("order_month").distinct().collect()]  # at most one per month
         fresh = (
-            stored.join(touched, "order_date", "left_semi")
+            stored.parquet(f"{root}/lines")
+            .where(F.col("order_month").isin(*months) & (F.col("batch_id") <= batch_id))
+            .join(gained.select("order_date").distinct(), "order_date", "left_semi")
             .groupBy("order_date")
             .agg(
                 money_sum("line_total").alias("revenue"),
@@ -147,10 +170,10 @@ def start_daily_revenue(lines: DataFrame, headers: DataFrame, root: str, checkpo
                 F.count_distinct("order_id").cast("long").alias("orders"),
             )
         )
-        _replace_rows(spark, root, "daily_revenue", batch_id, fresh, "order_date")
+        _store_changes(spark, root, "daily_revenue", batch_id, fresh)
 
     return (
-        fact.writeStream.foreachBatch(upsert)
+        arrivals.writeStream.foreachBatch(upsert)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
         .trigger(**trigger)
@@ -168,38 +191,35 @@ def start_daily_orders_cutoff(headers: DataFrame, root: str, checkpoint: str, da
     """Keep ``daily_orders`` (order_date, orders, header_total, late_dropped) as headers arrive.
 
     Whether a header counts is decided by the header alone (its arrival
-    against its order date), so each micro-batch stores its own per-day
-    increments and no per-day state is held by the stream: a closed day costs
-    nothing until a late header for it arrives.
+    against its order date), so each micro-batch adds its counts to those of the
+    stored days, and the stream itself holds no state.
     """
     dated = headers.where(F.col("order_date").isNotNull())
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         counted = on_time(days)
-        increments = batch.groupBy("order_date").agg(
+        counts = batch.groupBy("order_date").agg(
             F.count_if(counted).cast("long").alias("orders"),
-            F.sum(F.when(counted, F.col("total_amount"))).alias("header_total"),
+            money_sum(F.when(counted, F.col("total_amount"))).alias("header_total"),
             F.count_if(~counted).cast("long").alias("late_dropped"),
-        ).withColumn("batch_id", F.lit(batch_id))
-        (
-            increments.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{root}/increments")
+            F.lit(True).alias("changed"),
         )
-        stored = spark.read.parquet(f"{root}/increments").where(F.col("batch_id") <= batch_id)
-        touched = increments.select("order_date")
+        if batch_id > 0:
+            before = _table_after(spark, root, "daily_orders", batch_id - 1).drop("batch_id")
+            counts = counts.unionByName(before.withColumn("changed", F.lit(False)))
         fresh = (
-            stored.join(touched, "order_date", "left_semi")
-            .groupBy("order_date")
+            counts.groupBy("order_date")
             .agg(
-                F.sum("orders").cast("long").alias("orders"),
+                F.sum("orders").alias("orders"),
                 money_sum("header_total").alias("header_total"),
-                F.sum("late_dropped").cast("long").alias("late_dropped"),
+                F.sum("late_dropped").alias("late_dropped"),
+                F.bool_or("changed").alias("changed"),
             )
+            .where("changed")
+            .drop("changed")
         )
-        _replace_rows(spark, root, "daily_orders", batch_id, fresh, "order_date")
+        _store_changes(spark, root, "daily_orders", batch_id, fresh)
 
     return (
         dated.writeStream.foreachBatch(upsert)
@@ -213,8 +233,7 @@ def start_customer_segments(headers: DataFrame, root: str, checkpoint: str, trig
     """Keep ``customer_segments`` (customer_id, total_amount, customer_segment) as headers arrive.
 
     Running spend per customer lives in the state store (durable in the
-    checkpoint); each micro-batch emits the customers whose spend changed and
-    replaces their rows in a new version of the stored table.
+    checkpoint); each micro-batch stores the customers whose spend changed.
     """
     spend = (
         headers.where(F.col("customer_id").isNotNull())
@@ -226,7 +245,7 @@ def start_customer_segments(headers: DataFrame, root: str, checkpoint: str, trig
         fresh = batch.select(
             "customer_id", F.coalesce(F.col("spend"), F.lit(0)).cast(MONEY).alias("total_amount")
         ).withColumn("customer_segment", spend_segment("total_amount"))
-        _replace_rows(batch.sparkSession, root, "customer_segments", batch_id, fresh, "customer_id")
+        _store_changes(batch.sparkSession, root, "customer_segments", batch_id, fresh)
 
     return (
         spend.writeStream.foreachBatch(upsert)
@@ -238,8 +257,11 @@ def start_customer_segments(headers: DataFrame, root: str, checkpoint: str, trig
 
 
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The current version of a table kept by a ``foreachBatch`` job."""
-    return storage.read_current(spark, root, table)
+    """The current rows of a table kept by a ``foreachBatch`` job."""
+    version = storage.current_version(spark, root)
+    if version is None:
+        raise FileNotFoundError(f"nothing published under {root}")
+    return _table_after(spark, root, table, int(version)).drop("batch_id")
 
 
 # --------------------------------------------------------------------------- jobs over the extracts
@@ -268,8 +290,9 @@ def streaming_line_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
 def streaming_daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     """Stream the order lines against the headers into daily revenue, lines and orders."""
     root, checkpoint = _paths(spark, "stream_daily_revenue", source_dir)
-    headers = read_source(spark, source_dir, "order_headers")
-    _run(start_daily_revenue(stream_extract(spark, source_dir, "order_items"), headers, root, checkpoint))
+    lines, headers = (stream_extract(spark, source_dir, table) for table in ("order_items", "order_headers"))
+    read_headers = lambda: read_source(spark, source_dir, "order_headers")
+    _run(start_daily_revenue(lines, headers, read_headers, root, checkpoint))
     return read_table(spark, root, "daily_revenue").select("order_date", "revenue", "lines", "orders")
 
 

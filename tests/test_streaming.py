@@ -52,16 +52,31 @@ def test_line_dedup_survives_restart_and_redelivery(spark, dirs):
     assert_same(spark.read.parquet(target), duck(odd_dir()), jobs.STREAMING_LINE_DEDUP_SQL)
 
 
+def run_daily_revenue(spark, dirs, files_at_once):
+    lines, headers = (jobs.stream_folder(spark, f"{dirs}/{t}", t, files_at_once) for t in ("order_items", "order_headers"))
+    read_headers = lambda: spark.read.parquet(f"{dirs}/order_headers")
+    run(jobs.start_daily_revenue(lines, headers, read_headers, f"{dirs}/out", f"{dirs}/ckpt"))
+    return jobs.read_table(spark, f"{dirs}/out", "daily_revenue").select("order_date", "revenue", "lines", "orders")
+
+
 def test_daily_revenue_matches_batch(spark, dirs):
-    landing, root, ckpt = f"{dirs}/landing", f"{dirs}/out", f"{dirs}/ckpt"
-    headers = read_source(spark, odd_dir(), "order_headers")
-    land(spark, "order_items", landing, range(0, 2))
-    run(jobs.start_daily_revenue(jobs.stream_folder(spark, landing, "order_items", 1), headers, root, ckpt))
-    land(spark, "order_items", landing, range(2, GROUPS))
-    redeliver(spark, "order_items", landing)
-    run(jobs.start_daily_revenue(jobs.stream_folder(spark, landing, "order_items", 2), headers, root, ckpt))
-    got = jobs.read_table(spark, root, "daily_revenue").select("order_date", "revenue", "lines", "orders")
-    assert_same(got, duck(odd_dir()), jobs.STREAMING_DAILY_REVENUE_SQL)
+    land(spark, "order_headers", f"{dirs}/order_headers", range(GROUPS))
+    land(spark, "order_items", f"{dirs}/order_items", range(0, 2))
+    run_daily_revenue(spark, dirs, 3)
+    land(spark, "order_items", f"{dirs}/order_items", range(2, GROUPS))
+    redeliver(spark, "order_items", f"{dirs}/order_items")
+    assert_same(run_daily_revenue(spark, dirs, 3), duck(odd_dir()), jobs.STREAMING_DAILY_REVENUE_SQL)
+
+
+def test_daily_revenue_counts_lines_whose_header_comes_later(spark, dirs):
+    land(spark, "order_headers", f"{dirs}/order_headers", range(0, 2))
+    land(spark, "order_items", f"{dirs}/order_items", range(GROUPS))
+    early = run_daily_revenue(spark, dirs, 3).agg(F.sum("lines")).first()[0]
+    # After a restart only headers arrive.
+    land(spark, "order_headers", f"{dirs}/order_headers", range(2, GROUPS))
+    complete = run_daily_revenue(spark, dirs, 3)
+    assert early < complete.agg(F.sum("lines")).first()[0]
+    assert_same(complete, duck(odd_dir()), jobs.STREAMING_DAILY_REVENUE_SQL)
 
 
 def test_daily_orders_cutoff_matches_batch(spark, dirs):
@@ -74,7 +89,9 @@ def test_daily_orders_cutoff_matches_batch(spark, dirs):
     assert_same(got, duck(odd_dir()), jobs.STREAMING_DAILY_ORDERS_CUTOFF_SQL)
 
 
-def test_customer_segments_match_batch(spark, dirs):
+@pytest.mark.parametrize("full_every", [2, 20])
+def test_customer_segments_match_batch(spark, dirs, monkeypatch, full_every):
+    monkeypatch.setattr(jobs, "FULL_EVERY", full_every)
     landing, root, ckpt = f"{dirs}/landing", f"{dirs}/out", f"{dirs}/ckpt"
     land(spark, "order_headers", landing, range(0, 4))
     run(jobs.start_customer_segments(jobs.stream_folder(spark, landing, "order_headers", 2), root, ckpt))
