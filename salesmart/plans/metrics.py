@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from salesmart.functions import calendar as cal
 from salesmart.functions.money import money_sum, pct_change, ratio
 from salesmart.functions.text import text_key
+from salesmart.operators.global_order import in_global_order
 from salesmart.plans.enrich import customer_spend, fact_lines, product_categories, segmented_fact_lines, with_category
 from salesmart.plans.shared_sql import FACT_LINES, PRODUCT_CATEGORY, SPEND, text_key_sql
 from salesmart.sources.schemas import MONEY
@@ -125,11 +126,13 @@ def build_product_performance(t: ShopTables) -> DataFrame:
         money_sum("profit").alias("profit"),
     )
     catalogue = t.products.select("product_id", "product_name", text_key("category").alias("category"))
-    joined = per_product.join(catalogue, "product_id")
-    w = Window.partitionBy("category").orderBy(F.col("revenue").desc())
-    return joined.select(
+    joined = per_product.join(catalogue, "product_id").checkpoint()
+    # A product's rank in its category is its global rank less that of the category's first product.
+    ranked = in_global_order(joined, ["category", F.negative("revenue")], rank="_rank").checkpoint()
+    starts = ranked.groupBy(F.col("category").alias("_category")).agg(F.min("_rank").alias("_start"))
+    return ranked.join(starts, F.col("category").eqNullSafe(F.col("_category"))).select(
         "product_id", "product_name", "category", "units", "revenue", "profit",
-        F.rank().over(w).cast("int").alias("category_rank"),
+        (F.col("_rank") - F.col("_start") + 1).cast("int").alias("category_rank"),
     )
 
 
