@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 import re
+from itertools import groupby
 from zlib import crc32
 
 import numpy as np
@@ -31,16 +32,26 @@ BUCKETS = 1 << 20
 # A feature is used if its documents depart from the average by so many standard deviations.
 MIN_DEVIATIONS = 4.0
 MIN_DOCUMENTS = 4
+# Letters that make a word's beginning.
+STEM = 4
 
 TOKENS = re.compile(r"[^\W_]+|[^\w\s]+")
 
 
 def text_features(text: str) -> list[int]:
-    """Hashed distinct words and runs of signs, and whether words follow themselves."""
+    """Hashed distinct words, word beginnings and runs of signs, and how far words follow themselves.
+
+    Beginnings let rare forms of a word count like its common ones.
+    """
     tokens = TOKENS.findall(text.lower())
-    found = [crc32(t.encode()) % BUCKETS for t in set(tokens)]
-    again = sum(a == b for a, b in zip(tokens, tokens[1:]))
-    return [*found, crc32(b"again %d" % (10 * again // len(tokens))) % BUCKETS] if tokens else found
+    if not tokens:
+        return []
+    words = set(tokens)
+    words |= {f"{w[:STEM]}*" for w in words if len(w) > STEM}
+    runs = [len(list(same)) for _, same in groupby(tokens)]
+    again = 10 * (len(tokens) - len(runs)) // len(tokens)
+    marks = (f"again {again}", f"run {max(runs).bit_length()}")
+    return [crc32(t.encode()) % BUCKETS for t in (*words, *marks)]
 
 
 def metadata_features(source: str | None, lang: str | None, size: int) -> list[int]:

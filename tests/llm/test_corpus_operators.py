@@ -223,6 +223,14 @@ def test_classifier_judges_unseen_documents(spark, odd):
     assert quality_classifier.keep_good(docs, labels.limit(0)).count() == docs.count()
 
 
+def test_classifier_knows_unseen_forms_of_a_word(spark):
+    texts = [prose(900 + i, 60) + (f" dreadful{i}" if i % 5 == 0 else "") for i in range(900)]
+    docs = documents(spark, texts, ids=list(range(900)))
+    labels = spark.createDataFrame([(i, 1, int(i % 5 == 0)) for i in range(450)], "doc_id long, quality int, toxic int")
+    ids = {r["doc_id"] for r in quality_classifier.keep_good(docs, labels).collect()}
+    assert sum((i in ids) == (i % 5 > 0) for i in range(450, 900)) >= 440
+
+
 def test_language_model_prefers_order_to_disorder(spark, odd):
     words = [f"t{i}" for i in range(40)]
     ordered = [" ".join((words * 4)[i % 40 : i % 40 + 80]) for i in range(4000)]
