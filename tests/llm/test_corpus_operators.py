@@ -5,6 +5,7 @@ All texts, pages and credentials here are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
 from collections import Counter
@@ -248,6 +249,20 @@ def test_language_model_prefers_order_to_disorder(spark, odd):
     assert scores[5]["n_tokens"] == 5000
 
 
+@pytest.mark.parametrize("common", [200_000, 1])
+def test_language_model_tells_rare_words_from_unknown_ones(spark, monkeypatch, common):
+    monkeypatch.setattr(language_model, "BROADCAST_ROWS", common)
+    docs = documents(spark, [f"{prose(i, 80, 90)} f{i % 90} rare{i % 20} once{i}" for i in range(200)])
+    vocabulary = language_model.learn_vocabulary(docs)
+    network = language_model.Network.untrained(vocabulary)
+    token = lambda word: vocabulary.tokens(word.encode())[0]
+    # A made-up string that shares the token of a word seen ten times.
+    unknown = next(x for x in (f"xq{i}" for i in range(9999)) if token(x) == token("rare7"))
+    texts = documents(spark, [f"w1 w2 {word} w3 w4" for word in ("rare7", unknown)])
+    scores = [r["likelihood"]["log_likelihood"] for r in language_model.score_texts(texts, vocabulary, network).orderBy("doc_id").collect()]
+    assert scores[0] - scores[1] == pytest.approx(math.log(10))
+
+
 def test_pages_give_the_article_alone(spark):
     page = (
         '<html><head><title>t</title><style>p{{}}</style></head><body><header>Site</header><nav><a href="/">Home</a></nav>'
