@@ -23,8 +23,8 @@ from salesmart.llm.common import join_lookup, let, read_table, text_key, text_or
 
 SHINGLE_WORDS = 5
 MIN_SIMILARITY = 0.8
-# At a similarity of 0.8 fingerprints differ in about 10 of 64 bits.
-MAX_BITS = 15
+# At a similarity of 0.8 fingerprints differ in about 10 of 64 bits, and hardly ever in more than this.
+MAX_BITS = 23
 BLOCKS = 4
 BLOCK_BITS = 64 // BLOCKS
 
@@ -69,7 +69,7 @@ def block_index(items: DataFrame) -> DataFrame:
     blocks = F.explode(F.sequence(F.lit(0), F.lit(BLOCKS - 1)))
     return (
         items.withColumn("block", blocks)
-        .withColumn("flip", F.explode(F.array(*[F.lit(n).cast("long") for n in near])))
+        .withColumn("flip", F.explode(F.split(F.lit(",".join(map(str, near))), ",").cast("array<long>")))
         .withColumn("value", _block(F.col("fingerprint"), F.col("block")).bitwiseXOR(F.col("flip")))
         .drop("flip")
     )

@@ -191,6 +191,15 @@ def test_contamination_matches_brute_force(spark, odd):
     assert clean.count() == docs.count() - 3
 
 
+def test_contamination_finds_every_passage_with_one_word_changed(spark):
+    items = [prose(5000 + i, 49) for i in range(200)]
+    # 40 of 45 shingles are left: a similarity of exactly 0.8.
+    texts = [" ".join([*words[:24], "changed", *words[25:]]) for words in map(str.split, items)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    found = decontamination.benchmark_matches(documents(spark, texts), benchmark)
+    assert sorted(r["item_id"] for r in found.collect()) == list(range(200))
+
+
 def statistics(text: str | None) -> tuple:
     words = re.findall(r"[^\x20\x09-\x0D]+", text or "")
     times = Counter(tuple(words[i : i + 5]) for i in range(len(words) - 4))
