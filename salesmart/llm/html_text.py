@@ -6,7 +6,9 @@ removed so that generated names agree between pages. On every page the
 containers are scored by the text they hold, less links; the best one casts a
 vote for its path, weighted by its text. Spark sums the votes per host. The
 pages are then read again, and the text comes from the host's winning path.
-Pages without that path fall back on their own best container.
+Pages without that path fall back on their own best container. Where an article
+or main element encloses the container, all of that element is taken, so that
+headline and lead stay with the body.
 
 Navigation, headers, footers, asides, forms, adverts, notices and reader
 comments are left out wherever they lie.
@@ -57,11 +59,18 @@ class PageBlocks(HTMLParser):
         # Open elements: tag, whether text below is skipped, container path so far, container number.
         self.open: list[tuple[str, bool, str, int]] = [("", False, "", -1)]
         self.containers: list[tuple[str, int]] = []
+        self.tags: list[str] = []
         self.blocks: list[tuple[int, str, int]] = []
         self.text: list[str] = []
         self.linked = 0
         self.in_link = 0
 
+    def article_around(self, number: int) -> int:
+        """The nearest article or main element from container ``number`` outwards, or -1."""
+        while number >= 0 and self.tags[number] not in ("article", "main"):
+            number = self.containers[number][1]
+        return number
+
     def end_block(self) -> None:
         if self.text:
             text = WHITE.sub(" ", "".join(self.text)).strip()
@@ -106,6 +115,7 @@ class PageBlocks(HTMLParser):
             kinds = sorted(set(re.sub(r"\d+", "", given.get("class") or "").split()))
             path = f"{path}/{'.'.join([tag, *kinds])}"
             self.containers.append((path, number))
+            self.tags.append(tag)
             number = len(self.containers) - 1
         self.open.append((tag, skipped, path, number))
         self.in_link += tag == "a"
@@ -156,12 +166,16 @@ def best_path(html: str) -> tuple[str | None, float]:
 
 
 def main_text(html: str, path: str | None) -> str:
-    """Blocks inside the containers with ``path`` (else the page's best container), one per line."""
+    """Blocks of the articles around the containers with ``path`` (else the page's best container), one per line.
+
+    Containers outside any article or main element stand for themselves.
+    """
     page = parse_page(html)
     chosen = {i for i, (p, _) in enumerate(page.containers) if p == path}
     if not chosen:
         scores = container_scores(page)
         chosen = {max(range(len(scores)), key=scores.__getitem__)} if scores else set()
+    chosen = {around if (around := page.article_around(i)) >= 0 else i for i in chosen}
     for i, (_, parent) in enumerate(page.containers):
         if parent in chosen:
             chosen.add(i)

@@ -290,6 +290,13 @@ def test_pages_give_the_article_alone(spark):
     assert html_text.extract_main_text(pages.limit(0)).count() == 0
 
 
+def test_headline_and_lead_stay_with_the_body():
+    body = "A long text of the body. " * 40
+    page = f"<body><div>Top</div><article><h1>Title</h1><p>Lead</p><div class='body'><p>{body}</p></div></article></body>"
+    path, _ = html_text.best_path(page)
+    assert html_text.main_text(page, path) == f"Title\nLead\n{body.strip()}"
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert simhash_dedup.drop_near_duplicates(none).count() == 0
