@@ -44,6 +44,14 @@ FURNITURE = re.compile(
     r"masthead|site-header|comment|comments-area|disqus|replies|reply|login|search)s?(?:$|[-_\s])",
     re.IGNORECASE,
 )
+# Words that go with furniture: "share-buttons" names nothing else, "related-work" does.
+PART = re.compile(
+    r"(?:area|bar|block|box|button|card|container|form|group|icon|inner|item|link|list|panel|post|article|signup|slot|"
+    r"story|storie|toggle|wrap|wrapper|site|header|\d+)?s?",
+    re.IGNORECASE,
+)
+# Elements whose ids are made from titles or terms.
+TITLED = INLINE | {"h1", "h2", "h3", "h4", "h5", "h6", "p", "li", "dt", "dd"}
 CLOSED_BY = {
     "p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
     "th": {"td", "th"}, "option": {"option"},
@@ -51,6 +59,18 @@ CLOSED_BY = {
 WHITE = re.compile(r"\s+")
 
 
+def names_furniture(tag: str, classes: str, name: str, in_article: bool) -> bool:
+    """Whether an element's classes or id mark page furniture; in an article a class or id must name nothing else."""
+    if not FURNITURE.search(f"{classes} {name}"):
+        return False
+    if not in_article:
+        return True
+    whole = [*classes.split(), *([] if tag in TITLED else [name])]
+    return any(
+        FURNITURE.search(n) and all(FURNITURE.search(w) or PART.fullmatch(w) for w in re.split(r"[-_\s]+", n)) for n in whole
+    )
+
+
 class PageBlocks(HTMLParser):
     """Collects text blocks, each with the containers it lies in."""
 
@@ -101,7 +121,7 @@ class PageBlocks(HTMLParser):
             return
         _, skipped, path, number = self.open[-1]
         given = dict(attrs)
-        names = f"{given.get('class') or ''} {given.get('id') or ''}"
+        classes, name = given.get("class") or "", given.get("id") or ""
         in_article = "article" in path or "main" in path
         skipped = (
             skipped
@@ -109,7 +129,11 @@ class PageBlocks(HTMLParser):
             or (tag == "header" and not in_article)
             or "hidden" in given
             or (given.get("role") or "").lower() in SKIPPED_ROLES
-            or (tag != "body" and len(names) > 1 and bool(FURNITURE.search(names)))
+            or (
+                tag != "body"
+                and bool(classes or name)
+                and names_furniture(tag, classes, name, tag in ("article", "main") or self.article_around(number) >= 0)
+            )
         )
         if tag in CONTAINERS and not skipped:
             kinds = sorted(set(re.sub(r"\d+", "", given.get("class") or "").split()))

@@ -297,6 +297,15 @@ def test_headline_and_lead_stay_with_the_body():
     assert html_text.main_text(page, path) == f"Title\nLead\n{body.strip()}"
 
 
+def test_sections_named_by_their_titles_stay_in_the_article():
+    page = (
+        "<body><article class='post category-notice'><h2 id='related-work'>Related work</h2><p>One</p>"
+        "<section id='search-results'><p>Two</p></section><section id='notice-period'><p>Three</p></section>"
+        "<div class='share-buttons'>Share</div><div class='related'>More</div></article><div id='search-box'>Find</div></body>"
+    )
+    assert html_text.main_text(page, None) == "Related work\nOne\nTwo\nThree"
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert simhash_dedup.drop_near_duplicates(none).count() == 0
