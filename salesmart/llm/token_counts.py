@@ -21,12 +21,15 @@ import math
 import os
 import re
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import accumulate, chain
+from operator import sub
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +40,17 @@ from salesmart.llm.common import read_table, text_or_empty
 TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 
-# Counts of this many strings are remembered per task before the memory starts afresh.
+# Counts of this many strings are remembered per process before the memory starts afresh.
 REMEMBERED = 500_000
+# Texts are counted together up to this many characters.
+BLOCK_CHARACTERS = 2_000_000
 
 # Where a run of letters starts anew, whatever stands before it.
 _BEFORE_LETTERS = regex.compile(r"(?V1)(?<=[^\p{L}\p{M}'])(?=\p{L})")
 
+# Visible characters that stay one character in small letters and when composed.
+_PLAIN = re.compile("[!-~\xa1-\u012f\u0131-\u024f]+")
+
 _OTHER_SPACES = re.compile(r"[\t\n\v\f\r]")
 
 
@@ -58,7 +66,7 @@ class MergeRules:
         if any(made.get(part, -1) >= rank for rank, pair in enumerate(merges) for part in pair):
             raise ValueError("a merge comes before the merges of its parts")
         self.made = made
-        self.fits = lru_cache(maxsize=1 << 20)(self._fits)
+        self.fits = lru_cache(maxsize=1 << 18)(self._fits)
         # A token whose own text is encoded otherwise never occurs.
         self.tokens = [t for t in vocabulary if t not in self.parts or not self._joined(*self.parts[t], made[t])]
 
@@ -96,39 +104,67 @@ class PrefixCounter:
             raise ValueError(f"{path} is not a tokenizer of words with marked ends")
         library = Tokenizer.from_file(path)
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
+        steps = settings["pre_tokenizer"].get("pretokenizers", [])
+        self.plain_pieces = regex.compile(next(s["pattern"]["Regex"] for s in steps if s["type"] == "Split")).findall
+        self.symbols: dict[str, str] = {}
         whole = [re.escape(t["content"]) for t in settings["added_tokens"]]
         self.whole_tokens = re.compile("|".join(whole) or r"(?!)")
         self.rules = MergeRules(list(model["vocab"]), [tuple(m) for m in model["merges"]])
-        self.endings = ahocorasick.Automaton()
-        forms: dict[str, list[str | None]] = {}
+        # Every ending of a token, with the token inside a word and the one that closes a word, if it is one itself.
+        self.endings: dict[str, list[str | None]] = {}
         for token in self.rules.tokens:
-            last = token.endswith(self.end)
-            forms.setdefault(token.removesuffix(self.end) if last else token, [None, None])[last] = token
-        for text, (inner, last) in forms.items():
-            self.endings.add_word(text, (len(text), inner, last))
-        self.endings.make_automaton()
-        self.words: dict[str, list[int]] = {}
-        self.strings: dict[str, np.ndarray] = {}
-
-    def word(self, symbols: str) -> list[int]:
+            text = token.removesuffix(self.end)
+            for start in range(len(text)):
+                self.endings.setdefault(text[start:], [None, None])
+            self.endings[text][text != token] = token
+        # The word solved last: per prefix its tokens and last token if more follows, and its tokens if it ends there.
+        self.solved, self.tokens, self.ends, self.counts = "", [0], [""], []
+        self.words: dict[str, tuple[int, ...]] = {}
+        self.strings = _Strings(self)
+
+    def word(self, symbols: str) -> tuple[int, ...]:
         """Tokens of each prefix of one word, given as the byte symbols of the tokenizer."""
         known = self.words.get(symbols)
         if known is not None:
             return known
-        fits = self.rules.fits
-        tokens, ends = [0] * (len(symbols) + 1), [None] * (len(symbols) + 1)
-        counts = [0] * len(symbols)
-        for at, (size, inner, last) in self.endings.iter(symbols):
-            start = at + 1 - size
-            before = ends[start]
-            if start and before is None:
-                continue
-            if inner and ends[at + 1] is None and (not start or fits(before, inner)):
-                tokens[at + 1], ends[at + 1] = tokens[start] + 1, inner
-            if last and not counts[at] and (not start or fits(before, last)):
-                counts[at] = tokens[start] + 1
-        self.words[symbols] = counts
-        return counts
+        # Prefixes shared with the word before are solved already.
+        shared = 0
+        for a, b in zip(symbols, self.solved):
+            if a != b:
+                break
+            shared += 1
+        tokens, ends, counts, endings, fits = self.tokens, self.ends, self.counts, self.endings, self.rules.fits
+        del tokens[shared + 1 :], ends[shared + 1 :], counts[shared:]
+        for end in range(shared + 1, len(symbols) + 1):
+            inner = last = None
+            start = end
+            while start and (inner is None or last is None):
+                start -= 1
+                token = endings.get(symbols[start:end])
+                if token is None:
+                    break
+                if inner is None and token[0] is not None and (start == 0 or fits(ends[start], token[0])):
+                    inner, inner_start = token[0], start
+                if last is None and token[1] is not None and (start == 0 or fits(ends[start], token[1])):
+                    last = start
+            tokens.append(tokens[inner_start] + 1)
+            ends.append(inner)
+            counts.append(tokens[last] + 1)
+        self.solved = symbols
+        known = self.words[symbols] = tuple(counts)
+        return known
+
+    def _plain_word(self, word: str) -> tuple[int, ...] | list[int]:
+        """Tokens of each prefix of a word in small letters, by characters."""
+        if word.isascii():
+            return self.word(word)
+        symbols = []
+        for character in word:
+            if character not in self.symbols:
+                self.symbols[character] = self.splitter.pre_tokenize_str(character)[0][0]
+            symbols.append(self.symbols[character])
+        own = self.word("".join(symbols))
+        return [own[end - 1] for end in accumulate(map(len, symbols))]
 
     def _pieces(self, text: str) -> list[tuple[str, tuple[int, int]]]:
         """The words of a text in byte symbols, with their places in the text."""
@@ -142,10 +178,16 @@ class PrefixCounter:
 
     def _ordinary(self, text: str, before: int) -> list[int]:
         """Tokens at each prefix of a text without whole tokens, on top of ``before``."""
-        if text.isascii() and text.isalpha():
-            return [before + n for n in self.word(text.lower())]
         counts: list[int] = []
-        if not text.isascii() and not (unicodedata.is_normalized("NFC", text) and all(len(c.lower()) == 1 for c in text)):
+        if _PLAIN.fullmatch(text):
+            for piece in self.plain_pieces(text.lower()):
+                counts += [before + n for n in self._plain_word(piece)]
+                if piece[0] == "'" and piece[1:].isalpha():
+                    # A short form such as 're is several words until it is complete.
+                    counts[-len(piece) :] = [before + self._total(piece[:n]) for n in range(1, len(piece) + 1)]
+                before = counts[-1]
+            return counts
+        if not (unicodedata.is_normalized("NFC", text) and all(len(c.lower()) == 1 for c in text)):
             # Cut short, a letter may lack its accent: each prefix is other words.
             for part in _BEFORE_LETTERS.split(text):
                 counts += [before + self._total(part[:n]) for n in range(1, len(part) + 1)]
@@ -155,7 +197,6 @@ class PrefixCounter:
             counts += [before] * (start - len(counts))
             own, piece = self.word(symbols), text[start:end]
             if piece[0] == "'" and piece[1:].isalpha():
-                # A short form such as 're is several words until it is complete.
                 counts += [before + self._total(piece[:n]) for n in range(1, len(piece) + 1)]
             elif piece.isascii():
                 counts += [before + n for n in own]
@@ -167,47 +208,55 @@ class PrefixCounter:
             before += own[-1]
         return counts + [before] * (len(text) - len(counts))
 
-    def string(self, text: str) -> np.ndarray:
-        """Tokens at each prefix of a string without spaces, and once more for the space behind it."""
+    def string(self, text: str) -> list[int]:
+        """Tokens at each prefix of a string without spaces."""
         counts: list[int] = []
         at = 0
         for found in self.whole_tokens.finditer(text):
             before = counts[-1] if counts else 0
             counts += self._ordinary(text[at : found.start()], before)
+            after = counts[-1] if counts else 0
             # Until it is complete, the name of a whole token is ordinary text.
             counts += [before + self._total(text[at:cut]) for cut in range(found.start() + 1, found.end())]
-            after = counts[found.start() - 1] if found.start() > at else before
             counts.append(after + 1)
             at = found.end()
-        counts += self._ordinary(text[at:], counts[-1] if counts else 0)
-        return np.array([*counts, counts[-1] if counts else 0], dtype=np.int32)
+        return counts + self._ordinary(text[at:], counts[-1] if counts else 0)
 
     def texts(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Tokens at each prefix of each text, one after another, and where each text starts among them."""
-        parts, strings_of = [], []
-        for text in texts:
-            if len(self.strings) + len(self.words) > REMEMBERED:
-                self.strings, self.words = {}, {}
-            known = self.strings
-            strings = _OTHER_SPACES.sub(" ", text).split(" ")
-            strings_of.append(len(strings))
-            for s in strings:
-                counts = known.get(s)
-                if counts is None:
-                    counts = known[s] = self.string(s)
-                parts.append(counts)
-        starts = np.cumsum([0, *(len(t) for t in texts)])
-        if not texts:
-            return np.empty(0, np.int32), starts
-        sizes = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
-        counts = np.concatenate(parts)
-        totals = counts[np.cumsum(sizes) - 1].astype(np.int64)
-        before = np.cumsum(totals) - totals
-        first = np.cumsum([0, *strings_of[:-1]])
-        before -= np.repeat(before[first], strings_of)
-        counts += np.repeat(before, sizes).astype(np.int32)
-        # The last string of a text has no space behind it.
-        return np.delete(counts, np.cumsum(sizes)[np.cumsum(strings_of) - 1] - 1), starts
+        split = [_OTHER_SPACES.sub(" ", text).split(" ") for text in texts]
+        if len(self.strings) + len(self.words) > REMEMBERED:
+            self.strings, self.words = _Strings(self), {}
+        # In this order, neighbours share most of their prefixes.
+        for new in sorted(set(chain.from_iterable(split)).difference(self.strings), key=str.lower):
+            self.strings[new]
+        # A space adds no token.
+        steps = [_NO_STEP.join(map(self.strings.__getitem__, strings)) for strings in split]
+        starts = np.cumsum([0, *map(len, texts)])
+        totals = np.concatenate([[0], np.cumsum(np.frombuffer(b"".join(steps), dtype=np.int16), dtype=np.int64)])
+        return (totals[1:] - np.repeat(totals[starts[:-1]], np.diff(starts))).astype(np.int32), starts
+
+
+_NO_STEP = array("h", [0]).tobytes()
+
+
+class _Strings(dict):
+    """Strings without spaces, each with the steps from one prefix's count to the next, as 16-bit numbers."""
+
+    def __init__(self, counter: PrefixCounter) -> None:
+        super().__init__()
+        self.counter = counter
+
+    def __missing__(self, text: str) -> bytes:
+        counts = self.counter.string(text)
+        steps = self[text] = array("h", map(sub, counts, [0, *counts])).tobytes()
+        return steps
+
+
+@lru_cache(maxsize=1)
+def prefix_counter(path: str) -> PrefixCounter:
+    """The counter of this process, which remembers strings from one task to the next."""
+    return PrefixCounter(path)
 
 
 def prefix_tokens(text: Column, path: str) -> Column:
@@ -220,10 +269,13 @@ def prefix_tokens(text: Column, path: str) -> Column:
 
     @F.arrow_udf("array<int>")
     def counts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        counter = PrefixCounter(path)
+        counter = prefix_counter(path)
         for batch in batches:
-            values, starts = counter.texts(batch.to_pylist())
-            yield pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
+            blocks = np.cumsum(pc.utf8_length(batch).to_numpy(zero_copy_only=False)) // BLOCK_CHARACTERS
+            edges = [0, *np.flatnonzero(np.diff(blocks)) + 1, len(batch)] if len(batch) else []
+            for start, end in zip(edges, edges[1:]):
+                values, starts = counter.texts(batch[start:end].to_pylist())
+                yield pa.ListArray.from_arrays(pa.array(starts, pa.int32()), pa.array(values, pa.int32()))
 
     return counts(F.coalesce(text, F.lit("")))
 
