@@ -18,6 +18,7 @@ Jobs:
 * ``start_daily_revenue``     - daily revenue, lines and orders; lines wait for their header
 * ``start_daily_orders_cutoff`` - daily order counts, headers counted only when on time
 * ``start_customer_segments`` - running spend and segment per customer (state: sums)
+* ``start_buying_sprees``     - orders that follow each other closely; late ones join sprees
 
 Seen item ids are kept in the state store, partitioned by item id across the
 shuffle partitions; for large histories run with the RocksDB state store
@@ -35,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions.money import line_total, money_sum
 from salesmart.functions.segments import spend_segment
+from salesmart.operators.spells import merge_spells
 from salesmart.sources import storage
 from salesmart.sources.schemas import MONEY, SOURCE_SCHEMAS
 from salesmart.sources.shop import read_source, source_path
@@ -44,7 +46,10 @@ UNTIL_DONE = {"availableNow": True}
 
 # Micro-batches from one full version of a table to the next.
 FULL_EVERY = 20
-TABLE_KEYS = {"daily_revenue": "order_date", "daily_orders": "order_date", "customer_segments": "customer_id"}
+TABLE_KEYS = {"daily_revenue": "order_date", "daily_orders": "order_date", "customer_segments": "customer_id", "buying_sprees": "customer_id"}
+
+# Orders of a customer at most so many days apart are one spree.
+SPREE_GAP_DAYS = 14
 
 
 def stream_extract(spark: SparkSession, source_dir: str, table: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -256,6 +261,47 @@ def start_customer_segments(headers: DataFrame, root: str, checkpoint: str, trig
     )
 
 
+def start_buying_sprees(
+    headers: DataFrame, root: str, checkpoint: str, gap: int = SPREE_GAP_DAYS, trigger: dict = UNTIL_DONE
+) -> StreamingQuery:
+    """Keep ``buying_sprees`` (customer_id, sprees) up to date as headers arrive.
+
+    Session windows would drop an order that comes after the watermark, and one that never
+    closes keeps its state for ever. Here the sprees themselves are all that is kept. Each micro-batch
+    sums its orders by day, takes up the sprees of the customers in it, and merges both:
+    a late order lengthens a spree, starts one or joins two. Customers without new orders are not touched.
+    """
+    dated = headers.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+    parts = ["first", "last", "orders", "spend"]
+
+    def upsert(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        periods = batch.groupBy("customer_id", F.col("order_date").alias("first"), F.col("order_date").alias("last")).agg(
+            F.count(F.lit(1)).alias("orders"), money_sum("total_amount").alias("spend")
+        )
+        if batch_id > 0:
+            known = _table_after(spark, root, "buying_sprees", batch_id - 1)
+            touched = known.join(periods.select("customer_id").distinct(), "customer_id", "left_semi")
+            periods = periods.unionByName(touched.select("customer_id", F.inline("sprees")))
+        sprees = merge_spells(periods, "customer_id", gap, {"orders": F.sum("orders"), "spend": money_sum("spend")})
+        # At most one spree per ``gap`` days each.
+        fresh = sprees.groupBy("customer_id").agg(F.sort_array(F.collect_list(F.struct(*parts))).alias("sprees"))
+        _store_changes(spark, root, "buying_sprees", batch_id, fresh)
+
+    return (
+        dated.writeStream.foreachBatch(upsert)
+        .option("checkpointLocation", checkpoint)
+        .trigger(**trigger)
+        .start()
+    )
+
+
+def read_sprees(spark: SparkSession, root: str) -> DataFrame:
+    """The current sprees, one row each."""
+    sprees = read_table(spark, root, "buying_sprees").select("customer_id", F.inline("sprees"))
+    return sprees.withColumnsRenamed({"first": "spree_start", "last": "spree_end"})
+
+
 def read_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """The current rows of a table kept by a ``foreachBatch`` job."""
     version = storage.current_version(spark, root)
@@ -310,6 +356,13 @@ def streaming_customer_segments(spark: SparkSession, source_dir: str) -> DataFra
     return read_table(spark, root, "customer_segments").select("customer_id", "total_amount", "customer_segment")
 
 
+def streaming_buying_sprees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the headers into sprees: runs of orders at most two weeks apart."""
+    root, checkpoint = _paths(spark, "stream_buying_sprees", source_dir)
+    _run(start_buying_sprees(stream_extract(spark, source_dir, "order_headers"), root, checkpoint))
+    return read_sprees(spark, root)
+
+
 STREAMING_LINE_DEDUP_SQL = """
 SELECT DISTINCT item_id, order_id, product_id, quantity, unit_price, timezone('UTC', created_at) AS created_at
 FROM order_items WHERE item_id IS NOT NULL
@@ -337,3 +390,16 @@ SELECT customer_id, CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS tot
 FROM order_headers WHERE customer_id IS NOT NULL GROUP BY 1
 """
 
+STREAMING_BUYING_SPREES_SQL = """
+WITH dated AS (
+  SELECT customer_id, order_date, total_amount,
+         coalesce(order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) > 14, true) AS starts
+  FROM order_headers WHERE customer_id IS NOT NULL AND order_date IS NOT NULL
+),
+numbered AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY customer_id ORDER BY order_date RANGE UNBOUNDED PRECEDING) AS spree FROM dated
+)
+SELECT customer_id, min(order_date) AS spree_start, max(order_date) AS spree_end, count(*) AS orders,
+       CAST(coalesce(sum(total_amount), 0) AS DECIMAL(18,2)) AS spend
+FROM numbered GROUP BY customer_id, spree
+"""

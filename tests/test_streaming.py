@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from shop_compare import assert_same, duck, odd_dir
+from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.sources.shop import read_source
 from salesmart.streaming import jobs
 
@@ -99,3 +100,35 @@ def test_customer_segments_match_batch(spark, dirs, monkeypatch, full_every):
     run(jobs.start_customer_segments(jobs.stream_folder(spark, landing, "order_headers", 1), root, ckpt))
     got = jobs.read_table(spark, root, "customer_segments").select("customer_id", "total_amount", "customer_segment")
     assert_same(got, duck(odd_dir()), jobs.STREAMING_CUSTOMER_SEGMENTS_SQL)
+
+
+@pytest.mark.parametrize("order", [range(GROUPS), [1, 3, 5, 0, 4, 2]], ids=["as-arrived", "shuffled"])
+def test_buying_sprees_match_batch(spark, dirs, monkeypatch, order):
+    """Every file is a run of its own, so late orders meet stored sprees only."""
+    monkeypatch.setattr(jobs, "FULL_EVERY", 3)
+    landing, root, ckpt = f"{dirs}/landing", f"{dirs}/out", f"{dirs}/ckpt"
+    for g in order:
+        land(spark, "order_headers", landing, range(g, g + 1))
+        run(jobs.start_buying_sprees(jobs.stream_folder(spark, landing, "order_headers"), root, ckpt))
+    assert_same(jobs.read_sprees(spark, root), duck(odd_dir()), jobs.STREAMING_BUYING_SPREES_SQL)
+
+
+def test_a_late_order_joins_two_sprees(spark, dirs):
+    landing, root, ckpt = f"{dirs}/landing", f"{dirs}/out", f"{dirs}/ckpt"
+    arrivals = [[("2025-03-01", "5.00"), ("2025-03-25", None)], [("2025-03-12", "2.50")], [("2025-05-01", "1.00")]]
+    seen = []
+    for n, orders in enumerate(arrivals):
+        rows = spark.createDataFrame([(10 * n + i, *o) for i, o in enumerate(orders)], "order_id long, day string, total string")
+        schema = SOURCE_SCHEMAS["order_headers"]
+        values = {"order_id": F.col("order_id"), "customer_id": F.lit(7), "order_date": F.col("day"), "total_amount": F.col("total")}
+        columns = [values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in schema.fields]
+        rows.select(*columns).coalesce(1).write.mode("append").parquet(landing)
+        run(jobs.start_buying_sprees(jobs.stream_folder(spark, landing, "order_headers"), root, ckpt))
+        sprees = jobs.read_sprees(spark, root).orderBy("spree_start").collect()
+        seen.append([(r["spree_start"].isoformat()[5:], r["spree_end"].isoformat()[5:], r["orders"], str(r["spend"])) for r in sprees])
+    joined = ("03-01", "03-25", 3, "7.50")
+    assert seen == [
+        [("03-01", "03-01", 1, "5.00"), ("03-25", "03-25", 1, "0.00")],
+        [joined],
+        [joined, ("05-01", "05-01", 1, "1.00")],
+    ]
