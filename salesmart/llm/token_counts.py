@@ -41,7 +41,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 TOKEN_LIMIT = 2048
 
 # Counts of this many strings are remembered per process before the memory starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 1_500_000
 # Texts are counted together up to this many characters.
 BLOCK_CHARACTERS = 2_000_000
 
