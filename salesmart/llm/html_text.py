@@ -8,10 +8,12 @@ vote for its path, weighted by its text. Spark sums the votes per host. The
 pages are then read again, and the text comes from the host's winning path.
 Pages without that path fall back on their own best container. Where an article
 or main element encloses the container, all of that element is taken, so that
-headline and lead stay with the body.
+headline and lead stay with the body. Elsewhere the headline before the container is added.
 
 Navigation, headers, footers, asides, forms, adverts, notices and reader
-comments are left out wherever they lie.
+comments are left out wherever they lie. A name that only mentions furniture, such as
+``with-sidebar``, and a form may also wrap the page: these are left out unless they hold an
+article or most of the page's text.
 """
 
 from __future__ import annotations
@@ -33,9 +35,11 @@ INLINE = {
 }
 CONTAINERS = {"body", "main", "article", "section", "div", "td"}
 SKIPPED = {
-    "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "form", "button", "select", "textarea",
+    "head", "script", "style", "noscript", "template", "nav", "footer", "aside", "button", "select", "textarea",
     "iframe", "svg", "object", "dialog", "menu",
 }
+# Anything else ends the head, whose end tag may be missing.
+IN_HEAD = {"title", "meta", "link", "base", "style", "script", "noscript", "template"}
 SKIPPED_ROLES = {"navigation", "banner", "contentinfo", "complementary", "search", "alert", "dialog", "menu"}
 # Words in class names and ids that mark page furniture, with their plurals.
 FURNITURE = re.compile(
@@ -59,16 +63,15 @@ CLOSED_BY = {
 WHITE = re.compile(r"\s+")
 
 
-def names_furniture(tag: str, classes: str, name: str, in_article: bool) -> bool:
-    """Whether an element's classes or id mark page furniture; in an article a class or id must name nothing else."""
+def names_furniture(tag: str, classes: str, name: str) -> bool | None:
+    """Whether an element's classes or id mark page furniture: True if one names nothing else, None if one mentions it."""
     if not FURNITURE.search(f"{classes} {name}"):
         return False
-    if not in_article:
-        return True
     whole = [*classes.split(), *([] if tag in TITLED else [name])]
-    return any(
+    named = any(
         FURNITURE.search(n) and all(FURNITURE.search(w) or PART.fullmatch(w) for w in re.split(r"[-_\s]+", n)) for n in whole
     )
+    return named or None
 
 
 class PageBlocks(HTMLParser):
@@ -76,12 +79,16 @@ class PageBlocks(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        # Open elements: tag, whether text below is skipped, container path so far, container number.
-        self.open: list[tuple[str, bool, str, int]] = [("", False, "", -1)]
+        # Open elements: tag, whether text below is skipped, container path so far, container number, doubtful wrappers.
+        self.open: list[tuple[str, bool, str, int, tuple[int, ...]]] = [("", False, "", -1, ())]
         self.containers: list[tuple[str, int]] = []
         self.tags: list[str] = []
         self.blocks: list[tuple[int, str, int]] = []
+        self.wrappers: list[tuple[int, ...]] = []  # of each block
+        self.headlines: set[int] = set()  # places of blocks in an h1 element
+        self.with_article: set[int] = set()  # wrappers around an article
         self.text: list[str] = []
+        self.doubts = 0
         self.linked = 0
         self.in_link = 0
 
@@ -95,9 +102,26 @@ class PageBlocks(HTMLParser):
         if self.text:
             text = WHITE.sub(" ", "".join(self.text)).strip()
             if text:
+                if any(tag == "h1" for tag, *_ in self.open):
+                    self.headlines.add(len(self.blocks))
                 self.blocks.append((self.open[-1][3], text, self.linked))
+                self.wrappers.append(self.open[-1][4])
             self.text, self.linked = [], 0
 
+    def without_furniture(self) -> PageBlocks:
+        """Drop the blocks in doubtful wrappers that hold neither an article nor most of the text."""
+        sizes = [len(text) for _, text, _ in self.blocks]
+        held: dict[int, int] = {}
+        for size, wrappers in zip(sizes, self.wrappers):
+            for w in wrappers:
+                held[w] = held.get(w, 0) + size
+        dropped = {w for w, size in held.items() if w not in self.with_article and 2 * size <= sum(sizes)}
+        if dropped:
+            kept = [i for i, wrappers in enumerate(self.wrappers) if dropped.isdisjoint(wrappers)]
+            self.headlines = {new for new, old in enumerate(kept) if old in self.headlines}
+            self.blocks = [self.blocks[i] for i in kept]
+        return self
+
     def close_to(self, depth: int) -> None:
         if any(tag not in INLINE for tag, *_ in self.open[depth:]):
             self.end_block()
@@ -108,6 +132,11 @@ class PageBlocks(HTMLParser):
         if tag == "br":
             self.text.append(" ")
             return
+        if len(self.open) < 4 and tag not in IN_HEAD:
+            for depth in range(1, len(self.open)):
+                if self.open[depth][0] == "head":
+                    self.close_to(depth)
+                    break
         if tag not in INLINE:
             for depth in range(len(self.open) - 1, 0, -1):
                 name = self.open[depth][0]
@@ -119,29 +148,36 @@ class PageBlocks(HTMLParser):
             self.end_block()
         if tag in VOID:
             return
-        _, skipped, path, number = self.open[-1]
+        _, skipped, path, number, wrappers = self.open[-1]
         given = dict(attrs)
         classes, name = given.get("class") or "", given.get("id") or ""
-        in_article = "article" in path or "main" in path
+        around = self.article_around(number)
+        furniture = tag not in ("html", "body") and bool(classes or name) and names_furniture(tag, classes, name)
+        doubtful = furniture is None or tag == "form"
+        in_article = around >= 0 or tag in ("article", "main")
         skipped = (
             skipped
             or tag in SKIPPED
             or (tag == "header" and not in_article)
+            # An article in an article is a comment on it, or another story.
+            or (tag == "article" and around >= 0 and self.tags[around] == "article")
             or "hidden" in given
             or (given.get("role") or "").lower() in SKIPPED_ROLES
-            or (
-                tag != "body"
-                and bool(classes or name)
-                and names_furniture(tag, classes, name, tag in ("article", "main") or self.article_around(number) >= 0)
-            )
+            or furniture is True
+            or (tag == "form" and in_article)
         )
+        if doubtful and not in_article:
+            self.doubts += 1
+            wrappers = (*wrappers, self.doubts)
+        if tag in ("article", "main") and not skipped:
+            self.with_article.update(wrappers)
         if tag in CONTAINERS and not skipped:
             kinds = sorted(set(re.sub(r"\d+", "", given.get("class") or "").split()))
             path = f"{path}/{'.'.join([tag, *kinds])}"
             self.containers.append((path, number))
             self.tags.append(tag)
             number = len(self.containers) - 1
-        self.open.append((tag, skipped, path, number))
+        self.open.append((tag, skipped, path, number, wrappers))
         self.in_link += tag == "a"
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -166,7 +202,7 @@ def parse_page(html: str) -> PageBlocks:
     page.feed(html)
     page.close()
     page.end_block()
-    return page
+    return page.without_furniture()
 
 
 def container_scores(page: PageBlocks) -> list[float]:
@@ -205,7 +241,10 @@ def main_text(html: str, path: str | None) -> str:
             chosen.add(i)
     if not page.containers:
         return "\n".join(text for _, text, _ in page.blocks)
-    return "\n".join(text for number, text, _ in page.blocks if number in chosen)
+    places = [place for place, (number, _, _) in enumerate(page.blocks) if number in chosen]
+    if places and not any(page.article_around(number) >= 0 for number in chosen) and page.headlines.isdisjoint(places):
+        places = [*[h for h in sorted(page.headlines) if h < places[0]][-1:], *places]
+    return "\n".join(page.blocks[place][1] for place in places)
 
 
 def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:

@@ -31,8 +31,11 @@ def source_sizes(docs: DataFrame) -> DataFrame:
 
 
 def smoothed_weights(sizes: DataFrame, temperature: float = TEMPERATURE) -> DataFrame:
-    """Target weights (``source``, ``weight``) that flatten the natural shares: size to the power ``temperature``."""
-    return sizes.select("source", F.pow("size", F.lit(temperature)).alias("weight"))
+    """Target weights (``source``, ``weight``) that flatten the natural shares: size to the power ``temperature``.
+
+    A source without any text has a weight too, so that its documents stay in the mix.
+    """
+    return sizes.select("source", F.pow(F.greatest("size", F.lit(1)), F.lit(temperature)).alias("weight"))
 
 
 def _cumulative(mean: Column) -> Column:

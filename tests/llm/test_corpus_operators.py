@@ -306,6 +306,37 @@ def test_sections_named_by_their_titles_stay_in_the_article():
     assert html_text.main_text(page, None) == "Related work\nOne\nTwo\nThree"
 
 
+ARTICLE = "<h1>Title</h1><p>The first part of the story, which is long enough to outweigh a few words around it, as stories mostly are.</p><p>Its second part.</p>"
+STORY = "Title\nThe first part of the story, which is long enough to outweigh a few words around it, as stories mostly are.\nIts second part."
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<html><head><title>t</title><meta charset='utf-8'><body><article>{ARTICLE}</article></body>",
+        f"<head><title>t</title><article>{ARTICLE}</article>",
+        f"<body><div class='layout with-sidebar'><article>{ARTICLE}</article><div class='sidebar'>Side</div></div></body>",
+        f"<body><div class='layout with-sidebar'><div class='text'>{ARTICLE}</div><div class='sidebar'>Side</div></div></body>",
+        f"<html class='cookie-ok'><body class='no-ads'><article>{ARTICLE}</article></body></html>",
+        f"<body><form action='/'><nav>Home</nav><article>{ARTICLE}</article></form></body>",
+        f"<body><form action='/'><nav>Home</nav><div class='text'>{ARTICLE}</div></form><form>Your mail</form></body>",
+        f"<body><div class='top'>{ARTICLE[:14]}</div><div class='text'>{ARTICLE[14:]}</div><div class='end'>Fin</div></body>",
+        f"<body><div class='main-wrapper'><header>Site</header><article>{ARTICLE}</article></div></body>",
+        f"<body><article>{ARTICLE}<article><p>A comment on it.</p></article></article></body>",
+        f"<body><main>{ARTICLE}</main><div class='comments'><article>{'A long comment. ' * 30}</article></div></body>",
+    ],
+)
+def test_common_kinds_of_page_give_the_article_alone(page):
+    assert html_text.main_text(page, html_text.best_path(page)[0]) == STORY
+
+
+def test_sources_without_text_stay_in_the_mix(spark):
+    docs = documents(spark, [None if i % 2 else prose(i, 20) for i in range(400)], sources=["empty" if i % 2 else "full" for i in range(400)])
+    mixed = mixing.mix_sources(docs, mixing.smoothed_weights(mixing.source_sizes(docs)))
+    counts = {r["source"]: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert 150 < counts["empty"] < 250 and 150 < counts["full"] < 250
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert simhash_dedup.drop_near_duplicates(none).count() == 0
