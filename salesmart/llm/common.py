@@ -37,6 +37,12 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACES), lambda w: w != "")
 
 
+def beside(df: DataFrame, *added: str) -> list[Column]:
+    """The columns of ``df``, from a struct ``row`` that holds them, without those that ``added`` columns replace."""
+    names = {name.lower() for name in added}
+    return [F.col("row")[c].alias(c) for c in df.columns if c.lower() not in names]
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, however often and wherever ``body`` uses it.
 

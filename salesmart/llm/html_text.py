@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import join_lookup, read_table
+from salesmart.llm.common import beside, join_lookup, read_table
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {
@@ -248,7 +248,7 @@ def main_text(html: str, path: str | None) -> str:
 
 
 def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
-    """Add the main text of ``html`` to every page; other columns stay.
+    """Add the main text of ``html`` to every page; other columns stay, but one named ``column`` is replaced.
 
     NULL or empty html gives the empty text. Hosts come from ``url``; pages with a
     NULL or unreadable one vote together. Of paths with equal votes the first in
@@ -274,7 +274,7 @@ def extract_main_text(pages: DataFrame, column: str = "text") -> DataFrame:
     # Pages without text vote for no path, with nothing. Filtering them out here would parse every page twice.
     winners = votes.groupBy("_host").agg(F.min_by("path", F.struct(-F.col("votes"), "path")).alias("_path")).checkpoint()
     rows = pages.select(F.struct("*").alias("row"), host.alias("_host"), html.alias("_html"))
-    return join_lookup(rows, winners, ["_host"], "left").select("row.*", read("_html", "_path").alias(column))
+    return join_lookup(rows, winners, ["_host"], "left").select(*beside(pages, column), read("_html", "_path").alias(column))
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

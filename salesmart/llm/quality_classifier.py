@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_table, text_or_empty
+from salesmart.llm.common import beside, read_table, text_or_empty
 
 # Documents read for fitting, chosen by hash; everything is scored.
 LABELLED_ROWS = 9_000
@@ -198,7 +198,7 @@ def fit_classifier(docs: DataFrame, labels: DataFrame) -> CoTrained | None:
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Add ``quality``: ``text_score``, ``metadata_score``, ``score`` (chances of being good) and ``kept``.
 
-    ``docs`` needs doc_id, text, source and lang; all columns and rows stay. Where
+    ``docs`` needs doc_id, text, source and lang; all rows and columns stay, but a column ``quality`` is replaced. Where
     the labels do not hold both good and bad documents, scores are NULL and all is kept.
     """
     model = fit_classifier(docs, labels)
@@ -217,7 +217,7 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
         else score(text_or_empty(), "source", "lang")
     )
     return docs.select(F.struct("*").alias("row"), scores.alias("s")).select(
-        "row.*",
+        *beside(docs, "quality"),
         F.struct("s.*", F.coalesce(F.col("s.score") >= 0.5, F.lit(True)).alias("kept")).alias("quality"),
     )
 

@@ -15,7 +15,7 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import read_table, text_key, text_or_empty
+from salesmart.llm.common import beside, read_table, text_key, text_or_empty
 
 SHARDS = 24
 ROW_OVERHEAD = 8
@@ -36,7 +36,7 @@ def least_loaded(sizes: list[tuple[int, object]], shards: int) -> list[tuple[obj
 
 
 def with_shards(docs: DataFrame, shards: int = SHARDS, column: str = "shard") -> DataFrame:
-    """Add the shard (int, 0 to ``shards`` - 1) of each row; other columns stay.
+    """Add the shard (int, 0 to ``shards`` - 1) of each row; other columns stay, but one of that name is replaced.
 
     A row weighs the UTF-8 bytes of its text plus 8. Rows with equal texts share
     a shard; NULL counts as the empty text. An empty table stays empty.
@@ -64,7 +64,7 @@ def with_shards(docs: DataFrame, shards: int = SHARDS, column: str = "shard") ->
     return (
         rows.join(F.broadcast(by_group), (F.col("g.a") == F.col("_a")) & (F.col("g.b") == F.col("_b")), "left")
         .join(F.broadcast(by_bundle), F.pmod(F.col("g.b"), F.lit(BUNDLES)) == F.col("_bundle"), "left")
-        .select("row.*", F.coalesce("_own", "_common").alias(column))
+        .select(*beside(docs, column), F.coalesce("_own", "_common").alias(column))
     )
 
 

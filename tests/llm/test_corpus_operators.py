@@ -337,6 +337,23 @@ def test_sources_without_text_stay_in_the_mix(spark):
     assert 150 < counts["empty"] < 250 and 150 < counts["full"] < 250
 
 
+def test_results_replace_columns_of_their_name(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(20)])
+    taken = docs.withColumns({n: F.lit("old") for n in ("Shard", "slot", "quality", "secrets", "likelihood", "fingerprint")})
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id long, quality int, toxic int")
+    sharded = sharding.with_slots(sharding.with_shards(taken, 3))
+    assert {r["shard"] for r in sharded.collect()} == {0, 1, 2}
+    assert quality_classifier.score_documents(taken, labels).where("quality.kept IS NOT NULL").count() == 20
+    assert quality_classifier.keep_good(taken, labels).columns == taken.columns
+    assert secrets.find_secrets(taken).where("size(secrets) = 0").count() == 20
+    assert dict(simhash_dedup.with_fingerprints(taken).dtypes)["fingerprint"] == "bigint"
+    vocabulary = language_model.learn_vocabulary(taken)
+    scored = language_model.score_texts(taken, vocabulary, language_model.Network.untrained(vocabulary))
+    assert scored.where("likelihood.n_tokens = 30").count() == 20
+    pages = spark.createDataFrame([(1, "x://y", "<p>new</p>", "old")], "page_id long, url string, html string, text string")
+    assert html_text.extract_main_text(pages).select("text").first()[0] == "new"
+
+
 def test_empty_tables(spark, odd):
     none = odd.limit(0)
     assert simhash_dedup.drop_near_duplicates(none).count() == 0
