@@ -350,6 +350,7 @@ def test_results_replace_columns_of_their_name(spark):
     vocabulary = language_model.learn_vocabulary(taken)
     scored = language_model.score_texts(taken, vocabulary, language_model.Network.untrained(vocabulary))
     assert scored.where("likelihood.n_tokens = 30").count() == 20
+    assert language_model.score_texts(taken, vocabulary, language_model.Network.untrained(vocabulary), "doc_id").columns == ["doc_id", "likelihood"]
     pages = spark.createDataFrame([(1, "x://y", "<p>new</p>", "old")], "page_id long, url string, html string, text string")
     assert html_text.extract_main_text(pages).select("text").first()[0] == "new"
 
