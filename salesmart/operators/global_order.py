@@ -8,7 +8,8 @@ hold. Numbers come from the very rows they are given to, so they are 1..N whatev
 
 Rows that agree in the whole key are told apart by a hash of all their columns, so a
 key shared by many rows is spread as well. Ranks are counted on distinct
-values and joined back; a value that most rows share costs one row there.
+values and joined back; a value that most rows share costs one row there. Where the
+values are counted and found to be few, one task ranks them and they are broadcast.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from pyspark.sql import functions as F
 # The low bits of monotonically_increasing_id: a row's place in its partition.
 _PLACE = (1 << 33) - 1
 
+# Up to this many distinct values are ranked in one task and broadcast (a few MB).
+FEW_VALUES = 100_000
+
 
 def in_global_order(
     df: DataFrame,
@@ -78,11 +82,17 @@ def _with_place(df: DataFrame, keys: list[str], row_number: str | None, sum_befo
 
 
 def _with_rank(df: DataFrame, keys: list[str], rank: str) -> DataFrame:
-    values = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows"))
-    ranked = _with_place(values, keys, None, ("_rows", "_smaller"))
+    values = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_rows")).checkpoint()
+    few = values.count() <= FEW_VALUES
+    if few:
+        smaller = F.sum("_rows").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1))
+        ranked = values.withColumn("_smaller", F.coalesce(smaller, F.lit(0)))
+    else:
+        ranked = _with_place(values, keys, None, ("_rows", "_smaller"))
     names = [f"_of{k}" for k in keys]
-    # Checkpointed so that the join can split a value that most rows share.
-    ranked = ranked.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], (F.col("_smaller") + 1).alias(rank)).checkpoint()
+    ranked = ranked.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], (F.col("_smaller") + 1).alias(rank))
+    # Checkpointed where both sides are shuffled, so that the join can split a value that most rows share.
+    ranked = F.broadcast(ranked) if few else ranked.checkpoint()
     same = [F.col(k).eqNullSafe(F.col(n)) for k, n in zip(keys, names)]
     return df.join(ranked, same).drop(*names)
 

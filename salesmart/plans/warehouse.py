@@ -101,8 +101,10 @@ def build_star(t: ShopTables, dim_customer: DataFrame | None = None, dim_product
         "product_id", F.col("product_id").alias("dim_product_id"), "product_key",
         "product_name", "category", "price",
     )
-    # Numbered before the product attributes join, so that fewer columns are sorted.
-    star = with_dense_key(lines, ["order_id", "item_id"], "sales_key").join(product, "product_id", "left")
+    # Only the columns that order the lines are sorted and stored for numbering.
+    ids = fact_lines(t.headers, t.items, item_cols=["item_id"], header_cols=["order_id"])
+    keys = with_dense_key(ids.select("order_id", "item_id"), ["order_id", "item_id"], "sales_key")
+    star = lines.join(keys, ["order_id", "item_id"]).join(product, "product_id", "left")
     return star.select(
         "sales_key", "order_id", "item_id", "quantity", F.col("unit_price").alias("amount"),
         "line_total", "profit", "customer_key", "customer_id", "customer_name", "city",

@@ -2,12 +2,20 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salesmart.operators import global_order
 from salesmart.operators.global_order import in_global_order
 
 
+@pytest.fixture(autouse=True, params=[0, 100_000], ids=["ranges", "one task"])
+def few_values(request, monkeypatch):
+    """Every test runs with values ranked in ranges and in one task."""
+    monkeypatch.setattr(global_order, "FEW_VALUES", request.param)
+
+
 def test_matches_one_window(spark):
     # made-up values with many ties and a heavy tail, to exercise bucket edges
     df = spark.range(0, 2000).select(
