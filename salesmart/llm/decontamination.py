@@ -10,6 +10,7 @@ their word shingles.
 
 A window as similar as asked shares shingles with the item, so only windows laid
 over a shared shingle are fingerprinted. Words are compared in lower case without punctuation.
+Items too short for a shingle are found where exactly their words follow each other.
 """
 
 from __future__ import annotations
@@ -79,8 +80,37 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Where texts hold benchmark items: ``text_key``, ``item_id``, ``start`` (word), ``similarity``.
 
     One row per distinct text and item, with its best window. Items with fewer than
-    five words are not searched for; NULL and empty texts hold nothing.
+    five words must occur word for word. Items without words are not searched for; NULL
+    and empty texts hold nothing.
     """
+    return similar_passages(docs, benchmark).unionByName(short_passages(docs, benchmark))
+
+
+def short_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Where the words of items with fewer than five words occur; columns as in ``benchmark_matches``."""
+    words = plain_words(text_or_empty())
+    short = benchmark.where("item_id is not null").select("item_id", words.alias("words")).where(
+        F.size("words").between(1, SHINGLE_WORDS - 1)
+    ).checkpoint()
+    sizes = [r["size"] for r in short.select(F.size("words").alias("size")).distinct().collect()]  # at most four
+    runs = lambda words: F.flatten(
+        F.array(*[
+            F.transform(window_hashes(words, n), lambda h, i: F.struct(i.alias("start"), F.lit(n).alias("size"), h.alias("hash")))
+            for n in sizes or [1]
+        ])
+    )
+    places = docs.where(F.lit(bool(sizes))).select(text_key().alias("text_key"), F.explode(runs(words)).alias("run"))
+    items = short.select("item_id", F.explode(runs(F.col("words"))).alias("run")).where("run.size = size(words)")
+    return (
+        join_lookup(places.select("text_key", "run.*"), items.select("item_id", "run.size", "run.hash"), ["size", "hash"])
+        .groupBy("text_key", "item_id")
+        .agg(F.min("start").alias("start"))
+        .withColumn("similarity", F.lit(1.0).cast("double"))
+    )
+
+
+def similar_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """Where texts hold items of five words or more; columns as in ``benchmark_matches``."""
     items = (
         benchmark.where("item_id is not null")
         .select("item_id", plain_words(text_or_empty()).alias("words"))
