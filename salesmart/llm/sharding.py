@@ -1,11 +1,10 @@
 """Dealing documents to shards of nearly equal size, equal texts together.
 
 Longest-processing-time scheduling: groups of equal texts, largest first, go
-to the least-loaded shard, taken from a heap. Groups above a small share of
-the corpus are scheduled one by one. There can be only a bounded number of
-these; the many smaller groups are first gathered by hash into a fixed number
-of bundles, and bundles are scheduled like groups. So the schedule stays small
-for a corpus of any size, and a shard exceeds the mean by about one bundle.
+to the least-loaded shard, taken from a heap. Groups of the same size can stand in for each
+other, so the schedule only needs each size and how many groups have it. It says how many of them go to
+which shard, and Spark numbers the groups to tell which ones. The many small groups
+of one size are dealt in one step, up to the level to which the heap would fill the shards.
 """
 
 from __future__ import annotations
@@ -15,24 +14,58 @@ import heapq
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from salesmart.llm.common import beside, read_table, text_key, text_or_empty
+from salesmart.llm.common import beside, join_lookup, read_table, text_key, text_or_empty
+from salesmart.operators.global_order import in_global_order
 
 SHARDS = 24
 ROW_OVERHEAD = 8
-# A group above 1/BUNDLES of all bytes is scheduled alone, so at most BUNDLES are;
-# the rest share BUNDLES bundles.
-BUNDLES = 20_000
 
 
-def least_loaded(sizes: list[tuple[int, object]], shards: int) -> list[tuple[object, int]]:
-    """Assign items, largest first, to the shard with the smallest load so far (ties: lowest shard, then item order)."""
+def deal_equal(heap: list[tuple[int, int]], size: int, count: int) -> list[int]:
+    """Deal ``count`` groups of ``size`` to the least-loaded shard each; returns how many each shard gets.
+
+    ``heap`` holds (load, shard) for all shards and is brought up to date.
+    """
+    dealt = [0] * len(heap)
+    if count > 2 * len(heap):
+        # While a shard is below a level, it takes groups before any shard at the level does.
+        below = lambda level: sum(max(0, -((load - level) // size)) for load, _ in heap)
+        low, high = heap[0][0], heap[0][0] + size * (count + 1)
+        while high - low > 1:
+            middle = (low + high) // 2
+            low, high = (middle, high) if below(middle) <= count else (low, middle)
+        for load, shard in heap:
+            dealt[shard] = max(0, -((load - low) // size))
+        heap[:] = [(load + size * dealt[shard], shard) for load, shard in heap]
+        heapq.heapify(heap)
+        count -= sum(dealt)
+    for _ in range(count):
+        load, shard = heap[0]
+        heapq.heapreplace(heap, (load + size, shard))
+        dealt[shard] += 1
+    return dealt
+
+
+def group_shards(rows: DataFrame, shards: int = SHARDS) -> DataFrame:
+    """The shard of each group: ``g``, ``shard``. ``rows`` has a ``g`` and a ``size`` (above 0) per document."""
+    groups = rows.groupBy("g").agg(F.sum("size").alias("total"))
+    ordered = in_global_order(groups, [F.negative("total"), "g"], row_number="number").checkpoint()
+    # Texts of n different sizes have at least n * n / 2 bytes, so there are few sizes.
+    sizes = ordered.groupBy("total").agg(F.count(F.lit(1)).alias("n"), F.min("number").alias("first")).collect()
     heap = [(0, shard) for shard in range(shards)]
-    placed = []
-    for size, item in sorted(sizes, key=lambda x: (-x[0], x[1])):
-        load, shard = heapq.heappop(heap)
-        placed.append((item, shard))
-        heapq.heappush(heap, (load + size, shard))
-    return placed
+    schedule = []
+    for size, count, first in sorted(map(tuple, sizes), reverse=True):
+        ends = [first]
+        for dealt in deal_equal(heap, size, count):
+            ends.append(ends[-1] + dealt)
+        schedule.append((size, ends[1:]))
+    ends = rows.sparkSession.createDataFrame(schedule, "total long, ends array<long>")
+    shard = F.size(F.filter("ends", lambda end: end <= F.col("number")))
+    return join_lookup(ordered, ends, ["total"]).select("g", shard.alias("shard"))
+
+
+def document_size() -> F.Column:
+    return F.octet_length(text_or_empty()) + F.lit(ROW_OVERHEAD).cast("long")
 
 
 def with_shards(docs: DataFrame, shards: int = SHARDS, column: str = "shard") -> DataFrame:
@@ -41,31 +74,9 @@ def with_shards(docs: DataFrame, shards: int = SHARDS, column: str = "shard") ->
     A row weighs the UTF-8 bytes of its text plus 8. Rows with equal texts share
     a shard; NULL counts as the empty text. An empty table stays empty.
     """
-    spark = docs.sparkSession
-    group = text_key()
-    size = F.octet_length(text_or_empty()) + F.lit(ROW_OVERHEAD).cast("long")
-    groups = docs.select(group.alias("g"), size.alias("size")).groupBy("g").agg(F.sum("size").alias("size")).checkpoint()
-    total = groups.agg(F.sum("size")).first()[0] or 0
-    alone = F.col("size") * BUNDLES > total
-    # Items are (a, b) hashes for single groups, (bundle, None) for bundles.
-    large = [(r["size"], (r["g"]["a"], r["g"]["b"])) for r in groups.where(alone).collect()]
-    bundle = F.pmod(F.col("g.b"), F.lit(BUNDLES)).alias("bundle")
-    small = groups.where(~alone).groupBy(bundle).agg(F.sum("size").alias("size")).collect()
-    placed = least_loaded(large + [(r["size"], (r["bundle"], -1)) for r in small], shards)
-    singles = {item for _, item in large}
-    by_group = spark.createDataFrame(
-        [(a, b, shard) for (a, b), shard in placed if (a, b) in singles], "_a long, _b long, _own int"
-    )
-    by_bundle = spark.createDataFrame(
-        [(a, shard) for (a, b), shard in placed if (a, b) not in singles], "_bundle long, _common int"
-    )
-    rows = docs.select(F.struct("*").alias("row"), group.alias("g"))
-    # Both tables have at most BUNDLES rows.
-    return (
-        rows.join(F.broadcast(by_group), (F.col("g.a") == F.col("_a")) & (F.col("g.b") == F.col("_b")), "left")
-        .join(F.broadcast(by_bundle), F.pmod(F.col("g.b"), F.lit(BUNDLES)) == F.col("_bundle"), "left")
-        .select(*beside(docs, column), F.coalesce("_own", "_common").alias(column))
-    )
+    placed = group_shards(docs.select(text_key().alias("g"), document_size().alias("size")), shards).checkpoint()
+    rows = docs.select(F.struct("*").alias("row"), text_key().alias("g"))
+    return join_lookup(rows, placed, ["g"]).select(*beside(docs, column), F.col("shard").alias(column))
 
 
 def with_slots(sharded: DataFrame) -> DataFrame:
@@ -89,15 +100,14 @@ def with_slots(sharded: DataFrame) -> DataFrame:
 
 def shard_plan(spark: SparkSession, folder: str) -> DataFrame:
     """Shard and slot of every document in ``folder``, dealt so that shards have nearly equal bytes."""
-    docs = with_shards(read_table(spark, folder, "documents").select("doc_id", "text"))
-    text = text_or_empty()
-    narrow = docs.select(
+    # Texts stay where they are: only their keys and sizes are dealt.
+    docs = read_table(spark, folder, "documents").select(
         "doc_id",
-        (F.octet_length(text) + F.lit(ROW_OVERHEAD).cast("long")).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
-        F.lit("bytes").alias("law"),
-        "shard",
+        document_size().alias("size"),
+        F.crc32(text_or_empty().cast("binary")).alias("text_crc32"),
+        text_key().alias("g"),
     )
-    return with_slots(narrow).select(
-        "doc_id", "size", "text_crc32", "law", "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    placed = join_lookup(docs, group_shards(docs).checkpoint(), ["g"]).drop("g")
+    return with_slots(placed).select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
     )

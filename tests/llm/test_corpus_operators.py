@@ -155,6 +155,20 @@ def test_shards_are_even_whole_and_gapless(spark, odd):
     assert sharding.with_slots(sharding.with_shards(docs.limit(0))).count() == 0
 
 
+def test_equal_groups_are_dealt_as_one_by_one():
+    draw = random.Random(2)
+    for shards in (1, 3, 24):
+        sizes = Counter({draw.randrange(1, 60): draw.randrange(1, 900) for _ in range(30)}) + Counter({90_000: 1, 7_000: 5})
+        heap = [(0, shard) for shard in range(shards)]
+        loads = [0] * shards
+        for size in sorted(sizes, reverse=True):
+            dealt = sharding.deal_equal(heap, size, sizes[size])
+            assert sum(dealt) == sizes[size]
+            for _ in range(sizes[size]):
+                loads[loads.index(min(loads))] += size
+            assert sorted(load for load, _ in heap) == sorted(loads)
+
+
 def test_mixing_reaches_target_weights_and_repeats_itself(spark, odd):
     texts = [prose(i, 30) for i in range(3000)]
     docs = documents(spark, texts, sources=["big" if i % 10 else "small" for i in range(3000)])
@@ -191,6 +205,13 @@ def test_contamination_matches_brute_force(spark, odd):
     assert clean.count() == docs.count() - 3
 
 
+def test_short_items_are_found_word_for_word(spark, odd):
+    benchmark = spark.createDataFrame([(1, "Zebra, yes!"), (2, "zebra"), (3, "yes zebra no"), (4, "..."), (5, "a b c d")], "item_id long, text string")
+    docs = odd.union(documents(spark, ["so: ZEBRA yes zebra yes", "a b c, d", "a b c"], ids=[100, 101, 102]))
+    found = docs.select("doc_id", decontamination.text_key().alias("text_key")).join(decontamination.benchmark_matches(docs, benchmark), "text_key")
+    assert {(r["doc_id"], r["item_id"], r["start"], r["similarity"]) for r in found.collect()} == {(100, 1, 1, 1.0), (100, 2, 1, 1.0), (101, 5, 0, 1.0)}
+
+
 def test_contamination_finds_every_passage_with_one_word_changed(spark):
     items = [prose(5000 + i, 49) for i in range(200)]
     # 40 of 45 shingles are left: a similarity of exactly 0.8.
