@@ -69,3 +69,20 @@ def assert_same(spark_df, con, sql: str, float_tol: float = 1e-6):
                 assert math.isclose(a, b, rel_tol=float_tol, abs_tol=float_tol), (c, g, w)
             else:
                 assert a == b, (c, g, w)
+
+
+def shuffled_rows(df) -> int:
+    """Run ``df`` and count the rows that its plan wrote to shuffles."""
+    df.collect()
+
+    def count(plan) -> int:
+        kind = plan.getClass().getSimpleName()
+        if kind == "AdaptiveSparkPlanExec":
+            return count(plan.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return count(plan.plan())
+        written = plan.metrics().get("shuffleRecordsWritten")
+        children = plan.children()
+        return (written.get().value() if written.isDefined() else 0) + sum(count(children.apply(i)) for i in range(children.size()))
+
+    return count(df._jdf.queryExecution().executedPlan())
