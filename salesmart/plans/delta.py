@@ -34,7 +34,9 @@ def read_stored(spark: SparkSession, root: str, table: str) -> DataFrame:
     paths = [storage.version_path(root, v, table) for v in stored_versions(spark, root)]
     if not paths:
         return spark.createDataFrame([], SOURCE_SCHEMAS[table])
-    newest = spark.read.parquet(*paths).groupBy("row_key").agg(F.max_by("row", "version").alias("row"))
+    newest = spark.read.parquet(*paths)
+    if len(paths) > 1:  # a single version has each key once
+        newest = newest.groupBy("row_key").agg(F.max_by("row", "version").alias("row"))
     return newest.where(F.col("row").isNotNull()).select("row.*")
 
 

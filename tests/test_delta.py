@@ -12,7 +12,7 @@ from salesmart.plans import delta
 from salesmart.sources import storage
 from salesmart.sources.schemas import SOURCE_KEYS
 from salesmart.sources.shop import ShopTables, read_shop
-from shop_compare import data_dir
+from shop_compare import data_dir, shuffled_rows
 
 
 def test_changes_match_a_full_comparison(spark):
@@ -68,3 +68,23 @@ def test_stored_tables_follow_the_deliveries(spark, tmp_path, monkeypatch):
     assert {r["change"] for r in delta.apply_delivery(spark, second, root).select("change").distinct().collect()} == {"added", "removed"}
     check(second)
     assert delta.apply_delivery(spark, second, root).isEmpty()
+
+
+def test_changes_shuffle_each_row_once(spark):
+    old = spark.range(3000).selectExpr("id", "cast(id AS string) AS text").checkpoint()
+    new = old.selectExpr("id", "concat(text, 'x') AS text").checkpoint()
+    digests = [table_diff.range_digests(t, "id").checkpoint() for t in (old, new)]
+    assert shuffled_rows(table_diff.table_changes(old, new, "id", *digests)) <= 6000
+
+
+def test_differing_rows_match_except_all(spark):
+    rows = [(i % 500, None if i % 7 else "a", i / 4) for i in range(2000)]
+    frame = lambda rows: spark.createDataFrame(rows, "n int, text string, x double").checkpoint()
+    a, b = frame(rows), frame(rows[::-1])
+    assert table_diff.differing_rows(a, b).isEmpty()
+    assert shuffled_rows(table_diff.differing_rows(a, b)) == 0
+    # One row gone, one there once more, NULL and text that change places, and two pairs of repeats.
+    a = frame([*rows, (None, "", 1.0), (7, "p", 0.0), (7, "p", 0.0)])
+    b = frame([*rows[1:], rows[5], (None, None, 1.0), (7, "q", 0.0), (7, "q", 0.0)])
+    want = sorted(a.exceptAll(b).collect() + b.exceptAll(a).collect(), key=repr)
+    assert len(want) == 8 and sorted(table_diff.differing_rows(a, b).collect(), key=repr) == want
