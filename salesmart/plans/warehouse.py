@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions import calendar as cal
+from salesmart.functions.money import line_profit, line_total
 from salesmart.functions.text import full_name
 from salesmart.operators.global_order import with_dense_key
 from salesmart.plans.enrich import customer_spend, fact_lines, matched_lines
@@ -114,8 +115,21 @@ def build_star(t: ShopTables, dim_customer: DataFrame | None = None, dim_product
 
 
 def build_fact_sales(t: ShopTables, dim_customer: DataFrame | None = None, dim_product: DataFrame | None = None) -> DataFrame:
-    """One row per fact line: keys, order, quantity, unit price, profit and line total."""
-    return conform(build_star(t, dim_customer, dim_product), FACT_SALES)
+    """One row per fact line: keys, order, quantity, unit price, profit and line total.
+
+    The lines are narrow here, so they are numbered themselves instead of being joined to their numbers.
+    """
+    dim_customer = dim_customer if dim_customer is not None else build_dim_customer(t)
+    dim_product = dim_product if dim_product is not None else build_dim_product(t)
+    headers = t.headers.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
+    lines = fact_lines(headers, t.items, header_cols=["order_id", "order_date", "customer_key"]).select(
+        "order_id", "item_id", "product_id", "quantity", "unit_price", "customer_key", cal.date_key("order_date").alias("date_key")
+    )
+    numbered = with_dense_key(lines, ["order_id", "item_id"], "sales_key").join(
+        dim_product.select("product_id", "product_key"), "product_id", "left"
+    )
+    money = numbered.withColumn("line_total", line_total()).withColumn("profit", line_profit())
+    return conform(money.withColumnRenamed("unit_price", "amount"), FACT_SALES)
 
 
 STAR_COLUMNS = [

@@ -10,7 +10,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from shop_compare import assert_same, data_dir, duck, odd_dir
+from shop_compare import assert_same, data_dir, duck, odd_dir, shuffled_rows
 from salesmart.plans import quality, refresh, warehouse
 from salesmart.sources import storage
 from salesmart.sources.schemas import SOURCE_SCHEMAS
@@ -175,3 +175,10 @@ def test_star_is_queryable_by_name_in_spark_sql(spark, where):
 def test_csv_roundtrip_reports_no_differences(spark, where):
     source = odd_dir() if where == "odd" else data_dir(where)
     assert_same(refresh.csv_roundtrip(spark, source), duck(source), refresh.CSV_ROUNDTRIP_SQL)
+
+
+def test_numbered_fact_lines_are_not_joined_to_their_numbers(spark):
+    t = read_shop(spark, data_dir("sf0.001"))
+    dims = [build(t).checkpoint() for build in (warehouse.build_dim_customer, warehouse.build_dim_product)]
+    fact = warehouse.build_fact_sales(t, *dims)
+    assert shuffled_rows(fact) < fact.count() / 2
