@@ -182,3 +182,15 @@ def test_numbered_fact_lines_are_not_joined_to_their_numbers(spark):
     dims = [build(t).checkpoint() for build in (warehouse.build_dim_customer, warehouse.build_dim_product)]
     fact = warehouse.build_fact_sales(t, *dims)
     assert shuffled_rows(fact) < fact.count() / 2
+
+
+@pytest.mark.parametrize("broadcast", [0, 1000])
+def test_undated_lines_are_picked_before_repeats_are_removed(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(refresh, "BROADCAST_KEYS", broadcast)
+    t = read_shop(spark, data_dir("sf0.001"))
+    heads = t.headers.withColumn("order_date", F.when(F.col("order_id") % 50 > 0, F.col("order_date")))
+    undated = refresh.undated_lines(ShopTables(t.customers, t.products, heads, t.items))
+    want = t.items.drop("created_at").distinct().join(heads.where("order_date IS NULL").select("order_id"), "order_id")
+    assert undated.count() == want.count() > 0
+    if broadcast:
+        assert shuffled_rows(undated) < t.items.count() / 4
