@@ -122,13 +122,15 @@ def build_repeat_product_purchases(t: ShopTables) -> DataFrame:
     lines = fact_lines(
         t.headers.where(F.col("customer_id").isNotNull()),
         t.items,
-        item_cols=["item_id", "product_id"],
+        item_cols=["product_id"],
         header_cols=["order_id", "customer_id"],
     ).where(F.col("product_id").isNotNull())
-    per_buyer = lines.groupBy("product_id", "customer_id").agg(F.count_distinct("order_id").alias("orders"))
+    # A buyer with two different orders of a product has bought it again; the orders need not be counted.
+    again = F.min("order_id") < F.max("order_id")
+    per_buyer = lines.groupBy("product_id", "customer_id").agg(again.alias("again"))
     agg = per_buyer.groupBy("product_id").agg(
         F.count(F.lit(1)).cast("long").alias("buyers"),
-        F.count_if(F.col("orders") >= 2).cast("long").alias("repeat_buyers"),
+        F.count_if("again").cast("long").alias("repeat_buyers"),
     )
     return agg.withColumn("repeat_rate", ratio(F.col("repeat_buyers"), F.col("buyers")))
 
