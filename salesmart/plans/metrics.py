@@ -40,6 +40,16 @@ def _orders() -> F.Column:
     return F.count_distinct("order_id").cast("long").alias("orders")
 
 
+def _beside_previous(lines: DataFrame, *groups: str) -> DataFrame:
+    """Add ``previous``: the ``groups`` of the line before, with each order's lines sorted by them; NULL on its first line.
+
+    An order counts where its groups change, so distinct orders are counted from sorted lines, without
+    a table of all orders and groups in the memory of each task.
+    """
+    order = Window.partitionBy("order_id").orderBy(*groups)
+    return lines.withColumn("previous", F.lag(F.struct(*groups)).over(order))
+
+
 # --------------------------------------------------------------------------- builders
 
 
@@ -249,14 +259,23 @@ def build_category_quarter_pivot(t: ShopTables, year: int = QUARTER_YEAR) -> Dat
 
 
 def build_category_segment_rollup(t: ShopTables) -> DataFrame:
+    groups = ["category", "customer_segment"]
     lines = with_category(segmented_fact_lines(t.headers, t.items), t.products)
-    rolled = lines.rollup("category", "customer_segment").agg(
-        F.grouping_id().alias("gid"),
+    first = F.col("previous").isNull()
+    pairs = _beside_previous(lines.select("order_id", *groups, "line_total"), *groups).groupBy(*groups).agg(
         money_sum("line_total").alias("revenue"),
-        _orders(),
+        F.count_if(~F.col("previous").eqNullSafe(F.struct(*groups))).alias("in_pair"),
+        F.count_if(first | ~F.col("previous.category").eqNullSafe(F.col("category"))).alias("in_category"),
+        F.count_if(first).alias("in_all"),
+    )
+    rolled = pairs.rollup(*groups).agg(
+        F.grouping_id().alias("gid"),
+        money_sum("revenue").alias("revenue"),
+        *[F.sum(c).alias(c) for c in ("in_pair", "in_category", "in_all")],
     )
     level = F.when(F.col("gid") == 0, 0).when(F.col("gid") == 1, 1).otherwise(2).cast("int")
-    return rolled.select(level.alias("level"), "category", "customer_segment", "revenue", "orders")
+    orders = F.when(F.col("gid") == 0, F.col("in_pair")).when(F.col("gid") == 1, F.col("in_category")).otherwise(F.col("in_all"))
+    return rolled.select(level.alias("level"), *groups, "revenue", orders.alias("orders"))
 
 
 def build_basket_value_by_segment_month(t: ShopTables) -> DataFrame:

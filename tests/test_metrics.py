@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import date
+from decimal import Decimal
+
 import pytest
 
 from shop_compare import assert_same, data_dir, duck, odd_dir
 from salesmart.plans import metrics
+from salesmart.sources.schemas import SOURCE_SCHEMAS
+from salesmart.sources.shop import ShopTables
 
 NAMES = [
     "monthly_category_segment", "kpis", "revenue_trend_monthly", "revenue_trend_weekly",
@@ -25,3 +30,36 @@ def test_matches_sql(spark, name, where):
     job = getattr(metrics, name)
     sql = getattr(metrics, name.upper() + "_SQL")
     assert_same(job(spark, source), duck(source), sql)
+
+
+def test_an_order_counts_once_in_every_group(spark):
+    """Also if it has several lines in a group, or two headers whose customers are in different segments."""
+
+    def table(name, columns, *rows):
+        return spark.createDataFrame([dict(zip(columns.split(), r)) for r in rows], SOURCE_SCHEMAS[name])
+
+    day, later = date(2025, 1, 5), date(2025, 2, 1)
+    shop = ShopTables(
+        spark.createDataFrame([], SOURCE_SCHEMAS["customers"]),
+        table("products", "product_id category", (1, "Toys "), (2, "toys"), (3, None)),
+        table(
+            "order_headers", "order_id customer_id order_date total_amount",
+            (1, 1, day, Decimal("1200.00")), (1, 2, day, Decimal("10.00")), (2, None, later, None),
+        ),
+        table(
+            "order_items", "item_id order_id product_id quantity unit_price",
+            (1, 1, 1, 1, Decimal("10.00")), (2, 1, 2, 1, Decimal("5.00")), (3, 1, 3, 2, Decimal("1.00")),
+            (4, 2, 3, 1, Decimal("3.00")), (4, 2, 3, 1, Decimal("3.00")),
+        ),
+    )
+    rolled = {tuple(r)[:3]: (float(r["revenue"]), r["orders"]) for r in metrics.build_category_segment_rollup(shop).collect()}
+    assert rolled == {
+        (0, "toys", "Premium"): (15, 1), (0, "toys", "Standard"): (15, 1),
+        (0, None, "Premium"): (2, 1), (0, None, "Standard"): (2, 1), (0, None, None): (3, 1),
+        (1, "toys", None): (30, 1), (1, None, None): (7, 2), (2, None, None): (37, 2),
+    }
+    monthly = {tuple(r)[1:3]: (r["month"].month, float(r["revenue"]), r["orders"]) for r in metrics.build_monthly_category_segment(shop).collect()}
+    assert monthly == {
+        ("toys", "Premium"): (1, 15, 1), ("toys", "Standard"): (1, 15, 1),
+        (None, "Premium"): (1, 2, 1), (None, "Standard"): (1, 2, 1), (None, None): (2, 3, 1),
+    }

@@ -53,3 +53,10 @@ def test_scans_read_only_needed_columns(spark):
 def test_top_k_per_month_is_limited_before_the_shuffle(spark):
     plan = plan_of(metrics.top_products_per_month(spark, data_dir("sf0.001")))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize("job", [metrics.category_segment_rollup])
+def test_orders_are_counted_without_a_table_of_orders_and_groups(spark, job):
+    """Such a table takes more memory in each task than the lines themselves."""
+    keys = [line for line in plan_of(job(spark, data_dir("sf0.001"))).splitlines() if line.startswith("Keys [")]
+    assert keys and not any("order_id#" in k and "customer_segment#" in k for k in keys)
