@@ -54,11 +54,12 @@ def _beside_previous(lines: DataFrame, *groups: str) -> DataFrame:
 
 
 def build_monthly_category_segment(t: ShopTables) -> DataFrame:
+    groups = ["month", "category", "customer_segment"]
     lines = with_category(segmented_fact_lines(t.headers, t.items), t.products)
-    return lines.groupBy("month", "category", "customer_segment").agg(
+    return _beside_previous(lines.select("order_id", *groups, "line_total", "profit"), *groups).groupBy(*groups).agg(
         money_sum("line_total").alias("revenue"),
         _sum_money("profit").alias("profit"),
-        _orders(),
+        F.count_if(~F.col("previous").eqNullSafe(F.struct(*groups))).alias("orders"),
     )
 
 

@@ -55,7 +55,7 @@ def test_top_k_per_month_is_limited_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize("job", [metrics.category_segment_rollup])
+@pytest.mark.parametrize("job", [metrics.category_segment_rollup, metrics.monthly_category_segment])
 def test_orders_are_counted_without_a_table_of_orders_and_groups(spark, job):
     """Such a table takes more memory in each task than the lines themselves."""
     keys = [line for line in plan_of(job(spark, data_dir("sf0.001"))).splitlines() if line.startswith("Keys [")]
