@@ -5,8 +5,8 @@ catalogue by the share of its members that bought a product; the shares of
 small groups lean on those of all buyers. A buyer gets the first products
 of the group's ranking that they do not own yet.
 
-A buyer who owns n products finds the next ten among the first n + 10 places, so
-only these are looked at: the work grows with purchases, not with buyers times products.
+Which places of the ranking are free for a buyer follows from counting the places of
+the products they own: the work grows with purchases, not with buyers times products.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ LEARN_BEFORE = date(2025, 10, 1)
 PER_CUSTOMER = 10
 # Overall shares weigh as much in a group's ranking as this many of its members.
 SHARED_BUYERS = 500
+# Most recommendations come from so many first places of each ranking; these are broadcast (one ranking per category).
+FIRST_PLACES = 1000
 
 
 def favourite_categories(bought: DataFrame) -> DataFrame:
@@ -56,6 +58,41 @@ def group_rankings(owned: DataFrame, tastes: DataFrame, products: DataFrame) ->
     return numbered.join(starts, "taste").select("taste", "product_id", "score", (F.col("_n") - F.col("_start") + 1).alias("place"))
 
 
+def free_places(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, per_customer: int) -> DataFrame:
+    """The first ``per_customer`` places of each buyer's ranking whose products they do not own: ``rank`` and ``place``.
+
+    Before the i-th owned product, at place p, p - i places are free. So the k-th free
+    place is k plus the number of owned products with fewer than k free places before them.
+    """
+    held = owned.join(tastes, "customer_id").join(rankings.select("taste", "product_id", "place"), ["taste", "product_id"])
+    order = Window.partitionBy("customer_id").orderBy("place")
+    before = held.select(
+        "customer_id",
+        (F.col("place") - F.dense_rank().over(order)).alias("free"),
+        F.lag("place").over(order).eqNullSafe(F.col("place")).alias("again"),
+    ).where(~F.col("again"))
+    counts = before.groupBy("customer_id").agg(*[F.count_if(F.col("free") < k).alias(f"_{k}") for k in range(1, per_customer + 1)])
+    places = F.array(*[F.coalesce(f"_{k}", F.lit(0)) + k for k in range(1, per_customer + 1)])
+    # A buyer may own no product of the catalogue.
+    return (
+        tastes.join(counts, "customer_id", "left")
+        .select("customer_id", "taste", places.alias("places"))
+        .checkpoint()
+        .select("customer_id", "taste", F.posexplode("places").alias("_at", "place"))
+        .select("customer_id", "taste", (F.col("_at") + 1).alias("rank"), "place")
+    )
+
+
+def first_not_owned(owned: DataFrame, tastes: DataFrame, rankings: DataFrame, per_customer: int) -> DataFrame:
+    """The first ``per_customer`` products of each buyer's ranking that they do not own."""
+    free = free_places(owned, tastes, rankings, per_customer)
+    # All buyers of a group want its first places, so these rows are not brought together by place.
+    first = F.col("place") <= FIRST_PLACES
+    near = free.where(first).join(F.broadcast(rankings.where(first)), ["taste", "place"])
+    far = free.where(~first).join(rankings.where(~first), ["taste", "place"])
+    return near.unionByName(far).select("customer_id", "rank", "product_id", "score")
+
+
 def build_recommendations(t: ShopTables, before: date = LEARN_BEFORE, per_customer: int = PER_CUSTOMER) -> DataFrame:
     """Up to ``per_customer`` catalogue products for every customer with lines dated before ``before``."""
     heads = t.headers.where(F.col("customer_id").isNotNull() & (F.col("order_date") < F.lit(before)))
@@ -68,21 +105,8 @@ def build_recommendations(t: ShopTables, before: date = LEARN_BEFORE, per_custom
     tastes = favourite_categories(bought).checkpoint()
     if tastes.isEmpty():
         return tastes.selectExpr("customer_id", "1 as rank", "customer_id as product_id", "0d as score")
-    wanted = (
-        owned.groupBy("customer_id")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .join(tastes, "customer_id")
-        .select("customer_id", "taste", F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + per_customer)).alias("place"))
-    )
-    fresh = wanted.join(group_rankings(owned, tastes, t.products), ["taste", "place"]).join(
-        owned, ["customer_id", "product_id"], "left_anti"
-    )
-    order = Window.partitionBy("customer_id").orderBy("place")
-    return (
-        fresh.withColumn("rank", F.row_number().over(order))
-        .where(F.col("rank") <= per_customer)
-        .select("customer_id", "rank", "product_id", "score")
-    )
+    rankings = group_rankings(owned, tastes, t.products).checkpoint()
+    return first_not_owned(owned, tastes, rankings, per_customer)
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections import defaultdict
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.plans import changes, master, recommendations
 from salesmart.sources import storage
@@ -77,3 +78,23 @@ def test_without_early_lines_nothing_is_recommended(spark):
     t = read_shop(spark, data_dir("sf0.001"))
     assert recommendations.build_recommendations(t, before=date(2000, 1, 1)).count() == 0
     assert recommendations.build_recommendations(read_shop(spark, odd_dir())).count() > 0
+
+
+@pytest.mark.parametrize("first_places", [1000, 2])
+def test_recommendations_are_the_first_places_not_owned(spark, monkeypatch, first_places):
+    """Also past the places that are broadcast, for products owned twice and for buyers of unknown products only."""
+    monkeypatch.setattr(recommendations, "FIRST_PLACES", first_places)
+    rankings = spark.createDataFrame([(t, 10 * p, p) for t in ("a", "b") for p in range(1, 9)], "taste string, product_id long, place long")
+    tastes = spark.createDataFrame([(1, "a"), (2, "b"), (3, "a"), (4, "b")], "customer_id long, taste string")
+    owned = spark.createDataFrame(
+        [(1, 10), (1, 30), (1, 30), (1, 40), (1, 80), (2, 20), (3, 999), *((4, 10 * p) for p in range(1, 7))], "customer_id long, product_id long"
+    )
+    found = recommendations.first_not_owned(owned, tastes, rankings.withColumn("score", 1 / F.col("place")), 3)
+    products = {}
+    for r in found.orderBy("customer_id", "rank").collect():
+        products.setdefault(r["customer_id"], []).append((r["rank"], r["product_id"]))
+    assert products == {
+        1: [(1, 20), (2, 50), (3, 60)], 2: [(1, 10), (2, 30), (3, 40)], 3: [(1, 10), (2, 20), (3, 30)], 4: [(1, 70), (2, 80)],
+    }
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan
