@@ -42,17 +42,23 @@ def in_global_order(
     """
     columns = df.columns
     added = [c for c in (row_number, rank, sum_before and sum_before[1]) if c]
+    if not rank and all(isinstance(c, str) for c in order_cols):
+        # The rows are sorted and stored without a second copy of their keys.
+        return _with_place(df, order_cols, row_number, sum_before, [*columns, *order_cols]).select(*columns, *added)
     keys = [f"_order_{i}" for i in range(len(order_cols))]
     df = df.withColumns({k: F.col(c) if isinstance(c, str) else c for k, c in zip(keys, order_cols)})
     if rank:
         df = _with_rank(df, keys, rank)
     if row_number or sum_before:
-        df = _with_place(df, keys, row_number, sum_before)
+        df = _with_place(df, keys, row_number, sum_before, df.columns)
     return df.select(*columns, *added)
 
 
-def _with_place(df: DataFrame, keys: list[str], row_number: str | None, sum_before: tuple[str, str] | None) -> DataFrame:
-    order = [*keys, F.xxhash64(*[F.col(c) for c in df.columns])]
+def _with_place(
+    df: DataFrame, keys: list[str], row_number: str | None, sum_before: tuple[str, str] | None, ties: list[str]
+) -> DataFrame:
+    """Number or sum the rows by ``keys``; rows that agree in them are ordered by a hash of ``ties``."""
+    order = [*keys, F.xxhash64(*[F.col(c) for c in ties])]
     place = F.monotonically_increasing_id()
     placed = (
         df.repartitionByRange(*order)
@@ -88,7 +94,7 @@ def _with_rank(df: DataFrame, keys: list[str], rank: str) -> DataFrame:
         smaller = F.sum("_rows").over(Window.orderBy(*keys).rowsBetween(Window.unboundedPreceding, -1))
         ranked = values.withColumn("_smaller", F.coalesce(smaller, F.lit(0)))
     else:
-        ranked = _with_place(values, keys, None, ("_rows", "_smaller"))
+        ranked = _with_place(values, keys, None, ("_rows", "_smaller"), values.columns)
     names = [f"_of{k}" for k in keys]
     ranked = ranked.select(*[F.col(k).alias(n) for k, n in zip(keys, names)], (F.col("_smaller") + 1).alias(rank))
     # Checkpointed where both sides are shuffled, so that the join can split a value that most rows share.

@@ -34,11 +34,17 @@ def matched_lines(
     items: DataFrame,
     item_cols: list[str] | None = None,
     header_cols: list[str] | None = None,
+    items_once: bool = False,
 ) -> DataFrame:
-    """Distinct order lines (exact repeats once) whose order_id matches a header."""
+    """Distinct order lines (exact repeats once) whose order_id matches a header.
+
+    With ``items_once`` the lines are known to be distinct and are not shuffled to find repeats.
+    """
     item_cols = item_cols or ITEM_COLUMNS
     header_cols = header_cols or HEADER_COLUMNS
-    lines = items.where(F.col("order_id").isNotNull()).select(*dict.fromkeys(["order_id", *item_cols])).distinct()
+    lines = items.where(F.col("order_id").isNotNull()).select(*dict.fromkeys(["order_id", *item_cols]))
+    if not items_once:
+        lines = lines.distinct()
     heads = headers.select(*dict.fromkeys(["order_id", *header_cols]))
     return lines.join(heads, "order_id")
 
@@ -48,10 +54,11 @@ def fact_lines(
     items: DataFrame,
     item_cols: list[str] | None = None,
     header_cols: list[str] | None = None,
+    items_once: bool = False,
 ) -> DataFrame:
     """Matched lines whose header has an order date, with line_total, profit and month."""
     dated = headers.where(F.col("order_date").isNotNull())
-    lines = matched_lines(dated, items, item_cols, header_cols or ["order_id", "customer_id", "order_date"])
+    lines = matched_lines(dated, items, item_cols, header_cols or ["order_id", "customer_id", "order_date"], items_once)
     if {"quantity", "unit_price"} <= set(lines.columns):
         lines = lines.withColumn("line_total", line_total()).withColumn("profit", line_profit())
     if "order_date" in lines.columns:

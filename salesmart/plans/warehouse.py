@@ -122,7 +122,7 @@ def build_fact_sales(t: ShopTables, dim_customer: DataFrame | None = None, dim_p
     dim_customer = dim_customer if dim_customer is not None else build_dim_customer(t)
     dim_product = dim_product if dim_product is not None else build_dim_product(t)
     headers = t.headers.join(dim_customer.select("customer_id", "customer_key"), "customer_id", "left")
-    lines = fact_lines(headers, t.items, header_cols=["order_id", "order_date", "customer_key"]).select(
+    lines = fact_lines(headers, t.items, header_cols=["order_id", "order_date", "customer_key"], items_once=t.items_once).select(
         "order_id", "item_id", "product_id", "quantity", "unit_price", "customer_key", cal.date_key("order_date").alias("date_key")
     )
     numbered = with_dense_key(lines, ["order_id", "item_id"], "sales_key").join(

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shop_compare import assert_same, data_dir, duck, odd_dir, shuffled_rows
-from salesmart.plans import quality, refresh, warehouse
+from salesmart.plans import enrich, quality, refresh, warehouse
 from salesmart.sources import storage
 from salesmart.sources.schemas import SOURCE_SCHEMAS
 from salesmart.sources.shop import SchemaMismatch, ShopTables, read_shop
@@ -194,3 +194,15 @@ def test_undated_lines_are_picked_before_repeats_are_removed(spark, monkeypatch,
     assert undated.count() == want.count() > 0
     if broadcast:
         assert shuffled_rows(undated) < t.items.count() / 4
+
+
+def test_refreshed_lines_are_not_searched_for_repeats_again(spark):
+    """The refresh stores each line once; the fact built from it is that of the extract, with one shuffle of the lines less."""
+    source, root = odd_dir(), fresh_root()
+    refresh.refresh_sources(spark, read_shop(spark, source), root, LOAD_TS)
+    stored = refresh.read_refreshed(spark, root)
+    again = ShopTables(stored.customers, stored.products, stored.headers, stored.items)
+    once, searched = [warehouse.build_fact_sales(t) for t in (stored, again)]
+    assert once.count() > 0 and once.exceptAll(searched).count() == searched.exceptAll(once).count() == 0
+    lines = enrich.fact_lines(stored.headers, stored.items, items_once=stored.items_once)
+    assert "Aggregate" not in lines._jdf.queryExecution().executedPlan().toString()
